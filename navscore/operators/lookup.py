@@ -1,0 +1,32 @@
+"""Equi-lookups against small dimension tables, broadcast only when proven small.
+
+The category map is bounded by the page catalogue, not by traffic, but its
+size is still checked before it is broadcast: a bounded count of at most
+``max_rows + 1`` rows.  Beyond the bound the join stays a regular shuffle join,
+which adaptive execution can still turn into a broadcast at run time or split
+when a page is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """``big`` joined to ``small``; ``small`` is broadcast when it fits ``max_rows``."""
+    side = F.broadcast(small) if fits(small, max_rows) else small
+    return big.join(side, on, how)
