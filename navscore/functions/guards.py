@@ -28,7 +28,7 @@ def fail(message: str, value: Column | None = None) -> Column:
 
 def is_strict_int(text: Column) -> Column:
     """True when ``text`` is an optional minus sign and digits within int range."""
-    return text.rlike(INT_PATTERN) & text.try_cast("int").isNotNull()
+    return F.coalesce(text.rlike(INT_PATTERN) & text.try_cast("int").isNotNull(), F.lit(False))
 
 
 def strict_int(text: Column, what: str) -> Column:
@@ -38,7 +38,7 @@ def strict_int(text: Column, what: str) -> Column:
 
 def is_strict_flag(text: Column) -> Column:
     """True when ``text`` is ``true`` or ``false`` in any case, with nothing else."""
-    return F.lower(text).isin("true", "false")
+    return F.coalesce(F.lower(text).isin("true", "false"), F.lit(False))
 
 
 def strict_flag(text: Column, what: str) -> Column:

@@ -33,7 +33,7 @@ def fields_ok(parts: Column, n: int) -> Column:
     """True when ``parts`` has at least ``n`` entries and any beyond ``n`` are empty."""
     size = F.size(parts)
     extra = F.array_join(F.slice(parts, n + 1, F.greatest(size - n, F.lit(0))), "")
-    return (size >= n) & ((size == n) | (extra == ""))
+    return F.coalesce((size >= n) & ((size == n) | (extra == "")), F.lit(False))
 
 
 def checked_fields(parts: Column, n: int, what: str) -> Column:

@@ -8,12 +8,30 @@ points a scheduler calls; each one composes the operators of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from navscore.operators import packing, scoring, views
+from navscore.operators import activity, analytics, approx, models, packing, scoring, validation, views
+from navscore.plans import ingest, jobs
 from navscore.sources import cells as cellstore
+from navscore.sources import feed as feed_src
+from navscore.sources import fs, text
+from navscore.sources import params as params_src
+from navscore.sources import scores as scores_src
 from navscore.sources.category_map import load_category_map as _load_map
-from navscore.sources.tables import read_table
+from navscore.sources.category_map import map_conflicts
+from navscore.sources.cells import CellStore
+from navscore.sources.tables import read_table, table_path
+
+# The cell version of 2013-09-01 00:00, in microseconds since the epoch.
+AS_OF_VERSION = 1377993600000000
+# The as-of dates of the daily heat series.
+HISTORY_START = dt.date(2013, 9, 1)
+HISTORY_END = dt.date(2013, 10, 10)
+# The advertiser whose parameters are the standard browsing campaign.
+DEFAULT_ADVERTISER = "adv_telco_north"
 
 
 # -- shared inputs ------------------------------------------------------------
@@ -103,3 +121,301 @@ def heat_score(spark: SparkSession, folder: str) -> DataFrame:
 def score_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Heat followed by 100 category slots for every stored client."""
     return scoring.score_clients(stored_clients(spark, folder), category_map(spark, folder))
+
+
+# -- text, score lines and the map ------------------------------------------------
+def write_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the earlier score lines as text in a new folder and read them back."""
+    out = fs.new_folder(spark, "lines")
+    text.write_lines(spark, read_table(spark, folder, "score_lines").select("value"), out)
+    return text.read_lines(spark, out)
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier score lines parsed back into ids and score vectors."""
+    return scores_src.read_scores(read_table(spark, folder, "score_lines"))
+
+
+def category_map_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages listed by the map with different categories, and the winner."""
+    return map_conflicts(read_table(spark, folder, "category_lines"))
+
+
+# -- packing --------------------------------------------------------------------
+def records_to_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored records spread back into one cell per binding."""
+    return packing.records_to_cells(stored_records(spark, folder))
+
+
+def encode_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded stored clients packed again into records."""
+    return packing.encode_clients(stored_clients(spark, folder))
+
+
+# -- jobs that write --------------------------------------------------------------
+def export_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score lines of every stored client, saved to a new folder and read back."""
+    return jobs.export_scores(
+        spark, table_path(folder, "profile_cells"), table_path(folder, "category_lines"), fs.new_folder(spark, "scores")
+    )
+
+
+def count_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole scoring job; reports the number and total length of score lines."""
+    return jobs.count_scores(
+        spark, table_path(folder, "profile_cells"), table_path(folder, "category_lines"), fs.new_folder(spark, "scores")
+    )
+
+
+def build_category_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Map lines derived from the embedded categories of stored views."""
+    return jobs.build_category_map(spark, table_path(folder, "profile_cells"), fs.new_folder(spark, "category-map"))
+
+
+def _seeded_store(spark: SparkSession, folder: str) -> CellStore:
+    """A new cell store layered over the stored cell table (which stays read-only)."""
+    return CellStore(spark, fs.new_folder(spark, "cell-store"), seed=table_path(folder, "profile_cells"))
+
+
+def upsert_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells after appending every incoming batch cell as given."""
+    return jobs.upsert_cells(_seeded_store(spark, folder), read_table(spark, folder, "cell_batches"))
+
+
+def write_back_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells after re-encoding every client under a new version."""
+    return jobs.write_back_clients(_seeded_store(spark, folder))
+
+
+def apply_cell_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells after upserting the valid incoming batch cells."""
+    newest, _ = jobs.apply_cell_batches(_seeded_store(spark, folder), read_table(spark, folder, "cell_batches"))
+    return newest
+
+
+def compact_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored cells compacted to their newest versions, read back."""
+    store = _seeded_store(spark, folder)
+    store.compact()
+    return store.read()
+
+
+def rescore_changed_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh scores of the clients whose cells the valid batches changed."""
+    return jobs.rescore_changed_clients(
+        _seeded_store(spark, folder),
+        read_table(spark, folder, "cell_batches"),
+        category_map(spark, folder),
+        jobs.score_table(spark, fs.new_folder(spark, "score-table")),
+    )
+
+
+def validate_stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored records that would fail decoding after an unvalidated upsert."""
+    store = _seeded_store(spark, folder)
+    jobs.upsert_cells(store, read_table(spark, folder, "cell_batches"))
+    return validation.invalid_records(store.read())
+
+
+# -- cell versions and batches ------------------------------------------------------
+def cells_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table as it stood at 2013-09-01 00:00 (in microseconds)."""
+    return cellstore.cells_as_of(stored_cells(spark, folder), AS_OF_VERSION)
+
+
+def cell_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Version counts and ranges of every stored cell."""
+    return cellstore.version_history(stored_cells(spark, folder))
+
+
+def stale_batch_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming cells older than the stored cell they would replace."""
+    return cellstore.stale_writes(read_table(spark, folder, "cell_batches"), stored_cells(spark, folder))
+
+
+def quarantine_cell_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid incoming cells with their reason, saved to a side table."""
+    out = fs.new_folder(spark, "batch-quarantine")
+    validation.quarantined_batches(read_table(spark, folder, "cell_batches")).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+# -- the page-view feed ---------------------------------------------------------------
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "view_feed")
+
+
+def dedupe_view_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed with repeated deliveries removed."""
+    return feed_src.dedupe_feed(_feed(spark, folder))
+
+
+def quarantine_view_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid feed rows with their reason, saved to a side table."""
+    out = fs.new_folder(spark, "feed-quarantine")
+    feed_src.quarantine_feed(_feed(spark, folder)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def feed_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid feed rows assembled into visits."""
+    return feed_src.feed_visits(feed_src.valid_feed(_feed(spark, folder)))
+
+
+def ingest_view_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested client histories ingested from the feed, written as a table."""
+    return ingest.ingest_view_feed(spark, table_path(folder, "view_feed"), fs.new_folder(spark, "ingest"))
+
+
+def late_view_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late arrival per visit date."""
+    return feed_src.late_view_report(_feed(spark, folder))
+
+
+def unmapped_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed and stored pages missing from the category map."""
+    feed_pages = feed_src.dedupe_feed(_feed(spark, folder)).select("page")
+    stored_pages = views.client_views(stored_clients(spark, folder)).select("page")
+    return analytics.unmapped_pages(feed_pages, stored_pages, category_map(spark, folder))
+
+
+# -- stored views ---------------------------------------------------------------------
+def page_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages whose stored views carry several embedded categories."""
+    return views.page_category_conflicts(views.client_views(stored_clients(spark, folder)))
+
+
+def map_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Where embedded categories differ from the map's."""
+    return views.map_disagreements(views.client_views(stored_clients(spark, folder)), category_map(spark, folder))
+
+
+def client_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-client activity profile."""
+    return analytics.client_activity_stats(stored_clients(spark, folder))
+
+
+def daily_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic per visit date."""
+    return analytics.daily_visit_counts(stored_clients(spark, folder))
+
+
+def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients and visits per flag combination."""
+    return analytics.flag_summary(stored_clients(spark, folder))
+
+
+def page_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Page pairs seen together in at least two visits."""
+    return analytics.page_cooccurrence(stored_clients(spark, folder))
+
+
+def top_pages_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Five most viewed pages of each mapped category."""
+    return analytics.top_pages_per_category(categorize_views(spark, folder))
+
+
+# -- scores ---------------------------------------------------------------------------
+def category_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience size and total frequency per category."""
+    return analytics.category_audience_sizes(score_clients(spark, folder))
+
+
+def top_clients_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten highest clients of each category."""
+    return analytics.top_clients_per_category(score_clients(spark, folder))
+
+
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients shared by every pair of category audiences."""
+    return analytics.audience_overlap(score_clients(spark, folder))
+
+
+def heat_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients per heat value."""
+    return analytics.heat_distribution(heat_score(spark, folder))
+
+
+def heat_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily heat of every client from 2013-09-01 to 2013-10-10."""
+    return analytics.heat_history(stored_clients(spark, folder), HISTORY_START, HISTORY_END)
+
+
+def compare_score_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier score lines against fresh scores."""
+    return analytics.compare_score_runs(read_scores(spark, folder), score_clients(spark, folder))
+
+
+def label_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Current conversion label per client and advertiser."""
+    return analytics.label_snapshot(read_table(spark, folder, "conversion_labels"))
+
+
+def advertiser_params(spark: SparkSession, folder: str) -> list[scoring.BrowseParams]:
+    """Per-advertiser scoring parameters (a small, fixed table)."""
+    return params_src.load_params(read_table(spark, folder, "advertiser_params"))
+
+
+def score_per_advertiser(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every stored client under each advertiser's parameters."""
+    return scoring.score_many(stored_clients(spark, folder), category_map(spark, folder), advertiser_params(spark, folder))
+
+
+def score_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from the pluggable scorer: the browsing scorer with the default advertiser."""
+    params = {p.advertiser: p for p in advertiser_params(spark, folder)}[DEFAULT_ADVERTISER]
+    scorer = activity.BrowseScorer()
+    return activity.score_activity(
+        scorer, activity.BrowseSettings(params=params, category_map=category_map(spark, folder)), lambda: stored_clients(spark, folder)
+    )
+
+
+# -- approximate summaries and sampling -----------------------------------------------
+def approx_distinct_clients_per_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct clients per feed page."""
+    return approx.approx_distinct_clients_per_page(_feed(spark, folder))
+
+
+def approx_heat_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of heat."""
+    return approx.approx_quantiles(heat_score(spark, folder), "heat", (0.5, 0.9, 0.99))
+
+
+def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most viewed feed pages."""
+    return approx.top_pages_by_freq(_feed(spark, folder), 20)
+
+
+def sample_clients_by_heat(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten percent of scored clients from each heat band."""
+    return approx.sample_by_heat_band(score_clients(spark, folder))
+
+
+# -- models ------------------------------------------------------------------------
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.label_snapshot(read_table(spark, folder, "conversion_labels"))
+
+
+def lookalike_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients most like the default advertiser's converted clients."""
+    labels = _labels(spark, folder)
+    seeds = labels.where((F.col("advertiser") == DEFAULT_ADVERTISER) & (F.col("converted") == 1)).select("client_id")
+    return models.lookalike_audience(score_clients(spark, folder), seeds)
+
+
+def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Interest segments from clustering category vectors."""
+    return models.kmeans_segments(score_clients(spark, folder))
+
+
+def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-advertiser conversion model weights."""
+    trained = models.train_conversion_models(score_clients(spark, folder), _labels(spark, folder))
+    return models.model_weights(spark, trained)
+
+
+def apply_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion probability of every stored client under each advertiser's model."""
+    scores = score_clients(spark, folder)
+    trained = models.train_conversion_models(scores, _labels(spark, folder))
+    return models.apply_conversion_models(scores, trained)
