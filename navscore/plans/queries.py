@@ -24,6 +24,8 @@ from navscore.sources.category_map import load_category_map as _load_map
 from navscore.sources.category_map import map_conflicts
 from navscore.sources.cells import CellStore
 from navscore.sources.tables import read_table, table_path
+from navscore.streaming import cells as streaming_cells
+from navscore.streaming import feed as streaming_feed
 
 # The cell version of 2013-09-01 00:00, in microseconds since the epoch.
 AS_OF_VERSION = 1377993600000000
@@ -419,3 +421,34 @@ def apply_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_clients(spark, folder)
     trained = models.train_conversion_models(scores, _labels(spark, folder))
     return models.apply_conversion_models(scores, trained)
+
+
+# -- streaming ------------------------------------------------------------------------
+def _feed_stream(folder: str) -> "streaming_feed.StreamSource":
+    return streaming_feed.StreamSource(folder, glob="view_feed.parquet")
+
+
+def stream_view_feed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-client, per-category feed totals kept by a streaming query."""
+    table = streaming_feed.stream_view_feed_totals(spark, _feed_stream(folder), fs.new_folder(spark, "feed-totals"))
+    return table.latest()
+
+
+def stream_daily_views_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily feed views from a watermarked streaming aggregation."""
+    return streaming_feed.stream_daily_views(spark, _feed_stream(folder), fs.new_folder(spark, "daily-views"))
+
+
+def stream_feed_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores kept current from the feed read as a stream."""
+    table = streaming_feed.stream_feed_scores(
+        spark, _feed_stream(folder), category_map(spark, folder), fs.new_folder(spark, "feed-scores")
+    )
+    return table.latest()
+
+
+def stream_cell_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells after streaming the incoming batches into the store."""
+    store = _seeded_store(spark, folder)
+    streaming_cells.stream_cell_batches(spark, folder, store, f"{store.root}/checkpoint", glob="cell_batches.parquet")
+    return store.newest()
