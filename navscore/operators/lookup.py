@@ -1,10 +1,15 @@
-"""Equi-lookups against small dimension tables, broadcast only when proven small.
-
-The category map is bounded by the page catalogue, not by traffic, but its
-size is still checked before it is broadcast: a bounded count of at most
-``max_rows + 1`` rows.  Beyond the bound the join stays a regular shuffle join,
-which adaptive execution can still turn into a broadcast at run time or split
-when a page is skewed.
+"""Equi-lookups against dimension tables such as the category map.
+
+The map is bounded by the page catalogue, not by traffic.  The join is left to
+Spark's size-based strategy choice: the planner broadcasts the map only when
+its estimated size is below ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-checks the actual size at run time (turning a shuffle
+join into a broadcast, or splitting skewed page partitions).  A catalogue too
+large to broadcast therefore still joins correctly as a shuffle join.
+
+Callers that hold a proven row bound for the small side may pass
+``max_rows``: the small side is then counted (at most ``max_rows + 1`` rows)
+and broadcast explicitly when it fits.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = None
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
@@ -25,8 +30,9 @@ def lookup_join(
     small: DataFrame,
     on: str | list[str],
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """``big`` joined to ``small``; ``small`` is broadcast when it fits ``max_rows``."""
-    side = F.broadcast(small) if fits(small, max_rows) else small
-    return big.join(side, on, how)
+    """``big`` joined to ``small``; explicitly broadcast only under a checked bound."""
+    if max_rows is not None and fits(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)

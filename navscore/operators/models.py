@@ -7,6 +7,7 @@ all of fixed size) ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +16,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navscore.sources import fs
+
 N_SLOTS = 100
 
 
@@ -101,7 +104,12 @@ class ConversionModel:
 
 
 def train_conversion_models(
-    scores: DataFrame, labels: DataFrame, l2: float = 0.005, max_iter: int = 500, tol: float = 1e-12
+    scores: DataFrame,
+    labels: DataFrame,
+    l2: float = 0.005,
+    max_iter: int = 300,
+    tol: float = 1e-10,
+    parallel: int = 4,
 ) -> list[ConversionModel]:
     """One L2-regularised logistic regression per advertiser.
 
@@ -116,10 +124,16 @@ def train_conversion_models(
         F.col("converted").cast("double").alias("label"),
         array_to_vector(conversion_features(F.col("notes"))).alias("features"),
     )
+    # The solver passes over the data many times: write the training set once
+    # to the shared scratch folder so scoring is not recomputed for each pass.
+    spark = scores.sparkSession
+    path = fs.new_folder(spark, "training-set")
+    data.write.parquet(path)
+    data = spark.read.parquet(path)
     classes = data.groupBy("advertiser").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
     trainable = [r["advertiser"] for r in classes.where(F.col("lo") < F.col("hi")).orderBy("advertiser").collect()]
-    models = []
-    for advertiser in trainable:
+
+    def fit(advertiser: str) -> ConversionModel:
         lr = LogisticRegression(
             regParam=2 * l2,
             elasticNetParam=0.0,
@@ -128,9 +142,12 @@ def train_conversion_models(
             maxIter=max_iter,
             tol=tol,
         )
-        fit = lr.fit(data.where(F.col("advertiser") == advertiser))
-        models.append(ConversionModel(advertiser, (float(fit.intercept), *map(float, fit.coefficients))))
-    return models
+        model = lr.fit(data.where(F.col("advertiser") == advertiser))
+        return ConversionModel(advertiser, (float(model.intercept), *map(float, model.coefficients)))
+
+    # Each fit is a distributed job; independent advertisers are fitted concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(trainable)))) as pool:
+        return list(pool.map(fit, trainable))
 
 
 def model_weights(spark, models: list[ConversionModel]) -> DataFrame:

@@ -141,7 +141,7 @@ def score_many(
     clients: DataFrame,
     category_map: DataFrame,
     params: list[BrowseParams],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Scores under several parameter sets in one pass: advertiser, client_id, notes.
 
@@ -174,7 +174,7 @@ def score_many(
 
 
 def categorize_views_outer(
-    per_view: DataFrame, category_map: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    per_view: DataFrame, category_map: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Like ``categorize_views`` but keeps view-less placeholder rows (null page)."""
     joined = lookup_join(per_view.drop("category_id"), category_map, "page", "left", max_broadcast_rows)
@@ -189,7 +189,7 @@ def score_clients(
     clients: DataFrame,
     category_map: DataFrame,
     params: BrowseParams = DEFAULT_PARAMS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One score per client: ``client_id, notes`` with ``n_slots + 1`` doubles."""
     return score_many(clients, category_map, [params], max_broadcast_rows).drop("advertiser")
