@@ -3,7 +3,9 @@
 Each query's SQL is a ``.sql`` file in ``navscore/plans/sql`` named after the
 query.  Queries over stored histories share ``stored_history.sql``, a plain-SQL
 decoding of the cell table and the category map written independently of the
-DataFrame operators; their file holds only the final ``SELECT``.  The SQL runs
+DataFrame operators; their file holds only the final ``SELECT`` (or further
+common table expressions starting with a comma).  Files that start with
+``-- standalone`` are complete queries of their own.  The SQL runs
 on DuckDB over the tables registered as views under their own names.
 """
 
@@ -17,9 +19,12 @@ PREFIX_NAME = "stored_history"
 
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:
+    if body.startswith("-- standalone"):
         return body
-    return (SQL_DIR / f"{PREFIX_NAME}.sql").read_text() + body
+    prefix = (SQL_DIR / f"{PREFIX_NAME}.sql").read_text().rstrip()
+    if body.lstrip().startswith(","):
+        return prefix + "\n" + body
+    return prefix + "\n" + body
 
 
 def available() -> list[str]:
