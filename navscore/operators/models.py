@@ -59,7 +59,9 @@ def lookalike_audience(
     c = F.array(*[F.lit(x) for x in centroid])
     vec = _slots(F.col("notes"), n_slots)
     sim = F.when((_norm(vec) > 0) & F.lit(c_norm > 0), _dot(vec, c) / (_norm(vec) * F.lit(c_norm if c_norm > 0 else 1.0))).otherwise(0.0)
-    others = scores.join(seed_ids, "client_id", "left_anti").select("client_id", sim.alias("similarity"))
+    # Rounded so that mathematically equal cosines (proportional vectors) tie
+    # exactly and the client id decides, rather than the last bit of rounding.
+    others = scores.join(seed_ids, "client_id", "left_anti").select("client_id", F.round(sim, 12).alias("similarity"))
     top = others.orderBy(F.col("similarity").desc(), F.col("client_id").asc()).limit(k)
     from pyspark.sql import Window
 
