@@ -173,9 +173,9 @@ def audience_overlap(scores: DataFrame, n_slots: int = 100) -> DataFrame:
     are formed per client.
     """
     member = F.transform(F.slice("notes", 2, n_slots), lambda s: F.when(s > 0, 1).otherwise(0))
-    rows = scores.select(member.alias("m"), F.posexplode(F.slice("notes", 2, n_slots)).alias("pos", "slot")).where(
-        F.col("slot") > 0
-    )
+    # The membership vector is built once per client, below the unnesting.
+    members = scores.select(member.alias("m"), F.slice("notes", 2, n_slots).alias("slots"))
+    rows = members.select("m", F.posexplode("slots").alias("pos", "slot")).where(F.col("slot") > 0)
     sums = rows.groupBy((F.col("pos") + 1).cast("int").alias("cat_a")).agg(
         *[F.sum(F.col("m")[i]).alias(f"b{i + 1}") for i in range(n_slots)]
     )

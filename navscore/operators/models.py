@@ -168,6 +168,7 @@ def apply_conversion_models(scores: DataFrame, models: list[ConversionModel]) ->
         ]
     )
     x = F.concat(F.array(F.lit(1.0)), conversion_features(F.col("notes")))
-    per = scores.select("client_id", x.alias("x"), F.explode(specs).alias("m"))
+    # Features are built once per client, below the unnesting over models.
+    per = scores.select("client_id", x.alias("x")).select("client_id", "x", F.explode(specs).alias("m"))
     z = _dot(F.col("x"), F.col("m.w"))
     return per.select(F.col("m.advertiser").alias("advertiser"), "client_id", (1.0 / (1.0 + F.exp(-z))).alias("p"))

@@ -156,7 +156,10 @@ def score_many(
         "client_id", visit_dates(F.col("visits")).alias("dates"), F.col("visits.views").alias("views")
     )
     heats = F.array(*[heat_from_dates(F.col("dates"), p) for p in params])
-    per_view = dated.select("client_id", heats.alias("heats"), F.inline_outer(F.flatten("views")))
+    # Heat is computed once per client, in its own projection below the unnesting;
+    # in the same select Spark would evaluate it again for every view row.
+    with_heat = dated.select("client_id", heats.alias("heats"), "views")
+    per_view = with_heat.select("client_id", "heats", F.inline_outer(F.flatten("views")))
     categorized = categorize_views_outer(per_view, category_map, max_broadcast_rows)
     per_category = categorized.groupBy("client_id", "category_id").agg(
         F.any_value("heats").alias("heats"), F.sum("freq").cast("bigint").alias("freq_sum")
