@@ -1,0 +1,40 @@
+"""Connected components of a link table, computed with joins and grouping only."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from navscore.llm.common import saved
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Move each node's larger neighbours to its smallest neighbour (or itself)."""
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+
+def _smaller_to_smallest(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    smallest = down.groupBy("a").agg(F.min("b").alias("low"))
+    moved = down.join(smallest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(smallest.select("a", F.col("low").alias("b"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of the links ``a, b`` but the roots themselves.
+
+    Alternates two local steps that pull neighbours to the smallest node nearby,
+    until every component is a star around its smallest node.  The number of
+    rounds grows with the logarithm of the size; links never leave the cluster.
+    """
+    links = saved(links.where("a != b"), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = state
+        links = saved(_smaller_to_smallest(_to_smallest(links)), "links")
