@@ -30,18 +30,18 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, function: Callable[..., list[list]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable[..., list[list]], schema: str, rows: int = ROWS_AT_ONCE) -> DataFrame:
     """Apply ``function(*columns) -> columns`` to small runs of rows in Python tasks.
 
-    Columns are plain lists, at most ``ROWS_AT_ONCE`` rows at a time, so memory
+    Columns are plain lists, at most ``rows`` rows at a time, so memory
     is bounded by a few texts and not by Arrow's batch size.
     """
     out = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 columns = function(*(c.to_pylist() for c in part.columns))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, out.types)], schema=out)
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,15 +28,31 @@ from navscore.llm.common import map_rows
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 16
 UNDETERMINED = "und"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+LEAST_FACTOR = 1e-30
+UNSCALED_STEPS = 4  # LEAST_FACTOR to this power, twice over, is still a number above zero
+
+
+class _Hashed(dict):
+    """Feature numbers of affixes and n-grams, which are few; each is hashed once."""
+
+    def __missing__(self, name: str) -> int:
+        self[name] = number = zlib.crc32(name.encode()) % FEATURES
+        return number
+
+
+_numbers = _Hashed()
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed features: the word, its prefixes and suffixes up to three, its 2- and 3-grams."""
+    """Hashed features: the word itself, its prefixes and suffixes up to three, its 2- and 3-grams."""
     word = word.lower()
-    names = {f"={word}", f"<{word[:1]}", f"<{word[:2]}", f"<{word[:3]}", f"{word[-1:]}>", f"{word[-2:]}>", f"{word[-3:]}>"}
-    names.update([word[i : i + 2] for i in range(len(word) - 1)], [word[i : i + 3] for i in range(len(word) - 2)])
-    return [zlib.crc32(n.encode()) % FEATURES for n in sorted(names)]
+    names = ["<" + word[:1], "<" + word[:2], "<" + word[:3], word[-1:] + ">", word[-2:] + ">", word[-3:] + ">"]
+    names += [word[i : i + 2] for i in range(len(word) - 1)]
+    names += [word[i : i + 3] for i in range(len(word) - 2)]
+    if len(_numbers) > REMEMBERED_WORDS:
+        _numbers.clear()
+    return [zlib.crc32(word.encode()) % FEATURES, *map(_numbers.__getitem__, names)]
 
 
 def forward_backward(
@@ -45,21 +62,27 @@ def forward_backward(
 
     ``evidence`` holds positive factors, ``chain x position x label``, with ones
     past a chain's length; chains are handled side by side, position by position.
-    Messages are scaled to sum to one, which leaves the probabilities as they are.
+    Messages are scaled now and then, which leaves the probabilities as they are.
     """
     chains, longest, labels = evidence.shape
     ahead = np.empty_like(evidence)
     behind = np.ones_like(evidence)
-    at = evidence[:, 0]
-    ahead[:, 0] = at / at.sum(axis=1, keepdims=True)
+    at = ahead[:, 0] = evidence[:, 0]
     for t in range(1, longest):
-        at = (ahead[:, t - 1] @ transition) * evidence[:, t]
-        ahead[:, t] = at / at.sum(axis=1, keepdims=True)
+        at = (at @ transition) * evidence[:, t]
+        if t % UNSCALED_STEPS == 0:
+            at /= at.sum(axis=1, keepdims=True)
+        ahead[:, t] = at
     inside = np.arange(longest)[None, :] < lengths[:, None]
+    all_inside = int(lengths.min())
+    at, back = behind[:, -1], transition.T
     for t in range(longest - 2, -1, -1):
-        at = (behind[:, t + 1] * evidence[:, t + 1]) @ transition.T
-        at /= at.sum(axis=1, keepdims=True)
-        behind[:, t] = np.where(inside[:, t + 1, None], at, 1.0)
+        at = (at * evidence[:, t + 1]) @ back
+        if t % UNSCALED_STEPS == 0:
+            at /= at.sum(axis=1, keepdims=True)
+        if t + 1 >= all_inside:
+            at = np.where(inside[:, t + 1, None], at, 1.0)
+        behind[:, t] = at
     single = ahead * behind
     single /= single.sum(axis=2, keepdims=True)
     if not with_pairs:
@@ -73,6 +96,12 @@ def forward_backward(
     return single, pairs
 
 
+def _flat(features: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All words' features in one array, and where each word's begin."""
+    sizes = np.fromiter(map(len, features), np.int64, len(features))
+    return np.fromiter(chain.from_iterable(features), np.int64, int(sizes.sum())), np.cumsum(sizes) - sizes
+
+
 @dataclass
 class Model:
     labels: list[str]
@@ -90,9 +119,9 @@ class Model:
             self.known, self.scores = {}, None
             new = set().union(*texts)
         found = [word_features(w) for w in new]
-        starts = np.cumsum([0, *map(len, found[:-1])])
-        sums = np.add.reduceat(self.weights[np.concatenate(found)], starts)
-        sums = np.exp(sums - sums.max(axis=1, keepdims=True)).clip(1e-30).astype(np.float32)
+        flat, starts = _flat(found)
+        sums = np.add.reduceat(self.weights[flat], starts)
+        sums = np.exp(sums - sums.max(axis=1, keepdims=True)).clip(LEAST_FACTOR).astype(np.float32)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.scores = sums if self.scores is None else np.concatenate([self.scores, sums])
 
@@ -104,14 +133,14 @@ class Model:
         out: list = [None] * len(texts)
         self.meet(texts)
         order = sorted((i for i, t in enumerate(texts) if t), key=lambda i: len(texts[i]))
-        transition = np.exp(self.transition).astype(np.float32)
+        transition = np.exp(self.transition)
         while order:
             longest = len(texts[order[-1]])
             group = [order.pop()]
             while order and len(texts[order[-1]]) > 0.7 * longest - 16 and len(group) * longest < 500_000:
                 group.append(order.pop())
             lengths = np.array([len(texts[i]) for i in group])
-            evidence = np.ones((len(group), longest, len(self.labels)), np.float32)
+            evidence = np.ones((len(group), longest, len(self.labels)))
             for row, i in enumerate(group):
                 evidence[row, : lengths[row]] = self.evidence(texts[i])
             single, _ = forward_backward(evidence, lengths, transition)
@@ -141,8 +170,8 @@ def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 5)
 
     distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
     found = [word_features(w) for w in distinct]
-    starts = np.cumsum([0, *map(len, found[:-1])])
-    flat, owner = np.concatenate(found), np.repeat(np.arange(len(found)), list(map(len, found)))
+    flat, starts = _flat(found)
+    owner = np.repeat(np.arange(len(found)), list(map(len, found)))
     position = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
 
     weights = np.zeros((FEATURES, len(labels)))
@@ -154,7 +183,7 @@ def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 5)
     lengths = np.full(chains, length)
     for _ in range(rounds):
         scores = np.add.reduceat(weights[flat], starts)
-        evidence = np.exp(scores - scores.max(axis=1, keepdims=True)).clip(1e-30)[position]
+        evidence = np.exp(scores - scores.max(axis=1, keepdims=True)).clip(LEAST_FACTOR)[position]
         single, pairs = forward_backward(evidence.reshape(chains, length, -1), lengths, np.exp(transition), with_pairs=True)
         miss = -single.reshape(len(words), -1)
         miss[np.arange(len(words)), truth] += 1
@@ -208,4 +237,4 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
             switches.append(int((each[1:] != each[:-1]).sum()))
         return [ids, names, scores, switches]
 
-    return map_rows(docs.select("doc_id", "text"), run, "doc_id bigint, lang_pred string, score double, switches bigint")
+    return map_rows(docs.select("doc_id", "text"), run, "doc_id bigint, lang_pred string, score double, switches bigint", rows=1024)
