@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 # Day and month with or without zero padding, four-digit year.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "d/M/yyyy"
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navscore.functions.guards import strict_date
-from navscore.operators.lookup import lookup_join
 from navscore.operators.scoring import DEFAULT_PARAMS, BrowseParams
 
 
@@ -86,41 +85,15 @@ def top_pages_per_category(categorized: DataFrame, k: int = 5) -> DataFrame:
 def page_cooccurrence(clients: DataFrame, min_visits: int = 2) -> DataFrame:
     """Pairs of distinct pages seen in the same visit, in at least ``min_visits`` visits.
 
-    A pair can only reach ``min_visits`` when both of its pages do, so pages
-    seen in fewer visits are dropped before pairs are formed; pairs are then
-    formed only inside each visit's own page set.
+    Pairs are formed inside each visit's own page set, one row at a time.
     """
-    visits = clients.select(
-        "client_id",
-        F.posexplode("visits").alias("visit_pos", "v"),
-    ).select(
-        "client_id",
-        "visit_pos",
-        F.array_distinct(F.transform("v.views", lambda w: w["page"])).alias("pages"),
-    )
-    page_visits = visits.select(F.explode("pages").alias("page")).groupBy("page").agg(F.count(F.lit(1)).alias("n"))
-    frequent = page_visits.where(F.col("n") >= min_visits).select("page")
-    kept = (
-        visits.select("client_id", "visit_pos", F.explode("pages").alias("page"))
-        .transform(lambda df: lookup_join(df, frequent, "page", "left_semi"))
-        .groupBy("client_id", "visit_pos")
-        .agg(F.sort_array(F.collect_list("page")).alias("pages"))
-    )
-    pairs = kept.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.size("pages")),
-                    lambda i: F.transform(
-                        F.slice("pages", i + 1, F.size("pages")),
-                        lambda b: F.struct(F.element_at("pages", i).alias("page_a"), b.alias("page_b")),
-                    ),
-                )
-            )
-        ).alias("pair")
+    visits = clients.select(F.explode("visits").alias("v")).select(
+        F.array_sort(F.array_distinct(F.transform("v.views", lambda w: w["page"]))).alias("pages")
     )
+    first = visits.select(F.posexplode("pages").alias("at", "page_a"), "pages")
+    pairs = first.select("page_a", F.explode(F.slice("pages", F.col("at") + 2, F.size("pages"))).alias("page_b"))
     return (
-        pairs.groupBy("pair.page_a", "pair.page_b")
+        pairs.groupBy("page_a", "page_b")
         .agg(F.count(F.lit(1)).alias("n_visits"))
         .where(F.col("n_visits") >= min_visits)
     )
@@ -143,7 +116,7 @@ def category_audience_sizes(scores: DataFrame, n_slots: int = 100) -> DataFrame:
     )
     sizes = exploded.groupBy((F.col("pos") + 1).cast("int").alias("category_id")).agg(
         F.count(F.when(F.col("slot") > 0, 1)).alias("n_clients"),
-        F.sum("slot").cast("bigint").alias("freq_total"),
+        F.sum(F.col("slot").cast("bigint")).alias("freq_total"),
     )
     categories = spark.range(1, n_slots + 1).select(F.col("id").cast("int").alias("category_id"))
     return categories.join(F.broadcast(sizes), "category_id", "left").select(
@@ -258,16 +231,19 @@ def label_snapshot(labels: DataFrame) -> DataFrame:
     return latest.select("client_id", "advertiser", F.col("l.converted").alias("converted"), F.col("l.labelled_at").alias("labelled_at"))
 
 
-def unmapped_pages(feed_pages: DataFrame, stored_pages: DataFrame, category_map: DataFrame) -> DataFrame:
+def unmapped_pages(feed: DataFrame, stored_pages: DataFrame, category_map: DataFrame) -> DataFrame:
     """Pages of the feed or of stored views that the map lacks, with counts.
 
-    ``feed_pages`` and ``stored_pages`` hold one ``page`` per row.  Each side
-    is reduced to per-page counts before the two are joined.
+    ``feed`` holds deliveries (``feed_id, page``), ``stored_pages`` one ``page``
+    per stored view.  Known pages go first, so that repeated deliveries are
+    looked for among the few rows left.
     """
-    pages = category_map.select("page")
-    feed = lookup_join(feed_pages, pages, "page", "left_anti").groupBy("page").agg(F.count(F.lit(1)).alias("n_feed_rows"))
-    stored = lookup_join(stored_pages, pages, "page", "left_anti").groupBy("page").agg(F.count(F.lit(1)).alias("n_stored_views"))
-    return feed.join(stored, "page", "full_outer").select(
+    # Reading the category too makes a malformed map fail here as everywhere.
+    pages = category_map.where(F.col("category_id").isNotNull()).select("page")
+    new = feed.select("feed_id", "page").join(pages, "page", "left_anti").dropDuplicates(["feed_id"])
+    in_feed = new.groupBy("page").agg(F.count(F.lit(1)).alias("n_feed_rows"))
+    stored = stored_pages.join(pages, "page", "left_anti").groupBy("page").agg(F.count(F.lit(1)).alias("n_stored_views"))
+    return in_feed.join(stored, "page", "full_outer").select(
         "page",
         F.coalesce("n_feed_rows", F.lit(0)).cast("bigint").alias("n_feed_rows"),
         F.coalesce("n_stored_views", F.lit(0)).cast("bigint").alias("n_stored_views"),

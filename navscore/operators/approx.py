@@ -8,30 +8,15 @@ from pyspark.sql import functions as F
 from navscore.sources.feed import dedupe_feed
 
 
-def approx_distinct_clients_per_page(feed: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct non-null clients per page, within a few percent.
-
-    Every page gets a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``), so only fixed-size sketches are shuffled.  At small counts a
-    single hash collision is already a large relative error, so pages whose
-    estimate is below ``exact_below`` are recounted exactly: a two-stage
-    distinct over just those pages, deduplicated on the map side.  Repeated
-    deliveries cannot change a distinct count, so the feed is not deduplicated.
+def approx_distinct_clients_per_page(feed: DataFrame, log2_slots: int = 14) -> DataFrame:
+    """Distinct non-null clients per page; the error is below 1 % as a rule.
+
+    Each page has one HyperLogLog sketch of at most ``2 ** log2_slots`` slots,
+    which is exact while it holds few clients, and only sketches are shuffled.
+    Repeated deliveries cannot change a distinct count.
     """
-    est = feed.groupBy("page").agg(F.approx_count_distinct("client_id", rsd=rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("page")
-    exact = (
-        feed.where(F.col("client_id").isNotNull())
-        .join(small, "page", "left_semi")
-        .select("page", "client_id")
-        .distinct()
-        .groupBy("page")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "page", "left").select(
-        "page",
-        F.when(F.col("est") < exact_below, F.coalesce("exact", F.lit(0))).otherwise(F.col("est")).cast("double").alias("n_clients_est"),
-    )
+    sketch = F.hll_sketch_agg("client_id", F.lit(log2_slots))
+    return feed.groupBy("page").agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_clients_est"))
 
 
 def approx_quantiles(values: DataFrame, column: str, qs: tuple[float, ...], accuracy: int = 10_000) -> DataFrame:

@@ -25,8 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navscore.functions.guards import fail, strict_date
-from navscore.operators.lookup import lookup_join
-from navscore.operators.lookup import DEFAULT_BROADCAST_ROWS
 
 
 @dataclass(frozen=True)
@@ -141,7 +139,6 @@ def score_many(
     clients: DataFrame,
     category_map: DataFrame,
     params: list[BrowseParams],
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Scores under several parameter sets in one pass: advertiser, client_id, notes.
 
@@ -155,32 +152,34 @@ def score_many(
     dated = clients.select(
         "client_id", visit_dates(F.col("visits")).alias("dates"), F.col("visits.views").alias("views")
     )
-    heats = F.array(*[heat_from_dates(F.col("dates"), p) for p in params])
+    heats = [f"heat_{i}" for i in range(len(params))]
     # Heat is computed once per client, in its own projection below the unnesting;
     # in the same select Spark would evaluate it again for every view row.
-    with_heat = dated.select("client_id", heats.alias("heats"), "views")
-    per_view = with_heat.select("client_id", "heats", F.inline_outer(F.flatten("views")))
-    categorized = categorize_views_outer(per_view, category_map, max_broadcast_rows)
+    with_heat = dated.select("client_id", *[heat_from_dates(F.col("dates"), p).alias(h) for h, p in zip(heats, params)], "views")
+    per_view = with_heat.select("client_id", *heats, F.inline_outer(F.flatten("views")))
+    categorized = categorize_views_outer(per_view, category_map)
     per_category = categorized.groupBy("client_id", "category_id").agg(
-        F.any_value("heats").alias("heats"), F.sum("freq").cast("bigint").alias("freq_sum")
+        # Plain numbers keep this a hash aggregation; an array would make Spark sort every view.
+        *[F.max(h).alias(h) for h in heats],
+        F.sum("freq").cast("bigint").alias("freq_sum"),
     )
     per_client = per_category.groupBy("client_id").agg(
-        F.any_value("heats").alias("heats"),
+        *[F.max(h).alias(h) for h in heats],
         _sum_map(F.col("category_id"), F.col("freq_sum"), max_slots).alias("sums"),
     )
     settings = F.array(
         *[F.struct(F.lit(i).alias("i"), F.lit(p.advertiser).alias("advertiser"), F.lit(p.n_slots).alias("n_slots")) for i, p in enumerate(params)]
     )
-    scored = per_client.select("client_id", "heats", "sums", F.explode(settings).alias("s"))
+    scored = per_client.select("client_id", F.array(*heats).alias("heats"), "sums", F.explode(settings).alias("s"))
     notes = F.concat(F.array(F.col("heats")[F.col("s.i")]), slot_vector(F.col("sums"), F.col("s.n_slots")))
     return scored.select(F.col("s.advertiser").alias("advertiser"), "client_id", notes.alias("notes"))
 
 
 def categorize_views_outer(
-    per_view: DataFrame, category_map: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+    per_view: DataFrame, category_map: DataFrame
 ) -> DataFrame:
     """Like ``categorize_views`` but keeps view-less placeholder rows (null page)."""
-    joined = lookup_join(per_view.drop("category_id"), category_map, "page", "left", max_broadcast_rows)
+    joined = per_view.drop("category_id").join(category_map, "page", "left")
     category = F.when(
         F.col("page").isNotNull() & F.col("category_id").isNull(),
         fail("page missing from the category map", F.col("page")),
@@ -192,10 +191,9 @@ def score_clients(
     clients: DataFrame,
     category_map: DataFrame,
     params: BrowseParams = DEFAULT_PARAMS,
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One score per client: ``client_id, notes`` with ``n_slots + 1`` doubles."""
-    return score_many(clients, category_map, [params], max_broadcast_rows).drop("advertiser")
+    return score_many(clients, category_map, [params]).drop("advertiser")
 
 
 def parse_params_row(as_of: str) -> dt.date:

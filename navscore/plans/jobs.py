@@ -24,6 +24,10 @@ from navscore.sources.text import read_lines, write_lines
 from navscore.functions.guards import fail
 
 
+# A page may hold any character but the separator and the line feed.
+MAP_LINE = r"(?s)^(.*);(-?[0-9]+)\z"
+
+
 def _require_new(spark: SparkSession, path: str) -> None:
     if fs.exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
@@ -83,14 +87,16 @@ def build_category_map(spark: SparkSession, cells_path: str, out: str) -> DataFr
     checked = pairs.select(
         "page",
         "category_id",
-        F.when(F.col("page").contains(MAP_SEP), fail("page contains ';'", F.col("page"))).otherwise(F.col("line")).alias("line"),
+        F.when(F.col("page").contains(MAP_SEP), fail("page contains ';'", F.col("page")))
+        .when(F.col("page").contains("\n"), fail("page contains a line break", F.col("page")))
+        .otherwise(F.col("line"))
+        .alias("line"),
     )
     write_lines(spark, checked.orderBy("page", "category_id").select("line"), out)
     saved = read_lines(spark, out)
-    parts = F.regexp_extract("value", r"^(.*);(-?[0-9]+)$", 0)
-    return saved.where(parts != "").select(
-        F.regexp_extract("value", r"^(.*);(-?[0-9]+)$", 1).alias("page"),
-        F.regexp_extract("value", r"^(.*);(-?[0-9]+)$", 2).cast("int").alias("category_id"),
+    return saved.select(
+        F.regexp_extract("value", MAP_LINE, 1).alias("page"),
+        F.regexp_extract("value", MAP_LINE, 2).cast("int").alias("category_id"),
         F.col("value").alias("line"),
     )
 
@@ -101,10 +107,9 @@ def write_back_clients(store: CellStore) -> DataFrame:
     The new version is one more than the largest stored version.  Returns the
     newest cells of the store after the upsert.
     """
-    current = store.newest()
-    version = current.agg(F.max("version")).first()[0]
+    version = store.read().agg(F.max("version")).first()[0]
     new_version = (version or 0) + 1
-    clients = packing.decode_clients(packing.cells_to_records(current))
+    clients = packing.decode_clients(packing.cells_to_records(store.read()))
     cells = packing.records_to_cells(packing.encode_clients(clients)).withColumn("version", F.lit(new_version))
     store.append(cells)
     return store.newest()
@@ -127,7 +132,7 @@ def apply_cell_batches(store: CellStore, batches: DataFrame, quarantine_root: st
     """
     spark = store.spark
     applied = store.applied_batches()
-    fresh = batches.join(F.broadcast(applied), "batch_id", "left_anti") if _few(applied) else batches.join(applied, "batch_id", "left_anti")
+    fresh = batches.join(applied, "batch_id", "left_anti")
     checked_path = f"{store.root}/staging/checked-{uuid.uuid4().hex}"
     validation.check_batches(fresh).write.mode("errorifexists").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
@@ -139,16 +144,6 @@ def apply_cell_batches(store: CellStore, batches: DataFrame, quarantine_root: st
     return store.newest(), good.select("row_key", "family", "qualifier", "value", "version")
 
 
-def _few(df: DataFrame, limit: int = 1_000_000) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
-def changed_clients(newest: DataFrame, applied: DataFrame) -> DataFrame:
-    """Row keys where an applied cell is now the newest cell of its key."""
-    key = ["row_key", "family", "qualifier", "version", "value"]
-    return newest.join(applied.select(*key).distinct(), key, "left_semi").select("row_key").distinct()
-
-
 def rescore_changed_clients(
     store: CellStore,
     batches: DataFrame,
@@ -158,16 +153,21 @@ def rescore_changed_clients(
 ) -> DataFrame:
     """Apply batches, then rescore only the clients whose newest cells changed.
 
-    The new scores are written as one run of ``score_table``, replacing those
-    clients' earlier scores for readers; returns that run read back.
+    A client has changed when a cell written since the last scoring is now the
+    newest of its key.  Scores are written as the run numbered like the store's
+    last write, replacing those clients' earlier scores for readers, so the
+    score table itself says what is still to do: if scoring fails after the
+    batches are applied, the next call rescores the same clients.  Returns the
+    run read back.
     """
-    newest, applied = apply_cell_batches(store, batches)
-    changed = changed_clients(newest, applied)
-    cells = newest.join(changed, "row_key", "left_semi")
-    clients = packing.decode_clients(packing.cells_to_records(cells))
-    scores = scoring.score_clients(clients, category_map, params)
-    run = score_table.write(scores)
-    return score_table.read_run(run)
+    apply_cell_batches(store, batches)
+    scored = max(score_table.run_numbers(), default=0)
+    last = max(run.number for run in store.runs())
+    if last > scored:
+        cells = store.changed_since(scored)
+        clients = packing.decode_clients(packing.cells_to_records(cells))
+        score_table.write(scoring.score_clients(clients, category_map, params), run=last)
+    return score_table.read_run(last)
 
 
 def score_table(spark: SparkSession, root: str) -> KeyedRuns:

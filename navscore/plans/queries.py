@@ -276,9 +276,8 @@ def late_view_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmapped_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Feed and stored pages missing from the category map."""
-    feed_pages = feed_src.dedupe_feed(_feed(spark, folder)).select("page")
     stored_pages = views.client_views(stored_clients(spark, folder)).select("page")
-    return analytics.unmapped_pages(feed_pages, stored_pages, category_map(spark, folder))
+    return analytics.unmapped_pages(_feed(spark, folder), stored_pages, category_map(spark, folder))
 
 
 # -- stored views ---------------------------------------------------------------------

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navscore.functions.guards import parse_date
-from navscore.operators.lookup import lookup_join
 from navscore.operators.scoring import DEFAULT_PARAMS, BrowseParams, heat_from_dates, slot_vector
 from navscore.sources.feed import feed_reason
 from navscore.sources.keyed import KeyedRuns
@@ -90,16 +89,18 @@ def stream_daily_views(
 
     The watermark trails the latest visit date seen by ``lateness``; rows for a
     day already behind it are dropped, and each day is written once, when it
-    closes (append mode into a Parquet file sink).  Returns the written days.
+    closes (append mode into a Parquet file sink).  Null dates and dates later
+    than the row's delivery are left out.  Returns the written days.
     """
     rows = source.read(spark).withColumn("visit_ts", F.to_timestamp(parse_date(F.col("visit_date"))))
     daily = (
-        rows.where(F.col("visit_ts").isNotNull())
+        # A date after the delivery is a mistake; it would close every day before it.
+        rows.where(F.to_date("visit_ts") <= F.to_date("received_at"))
         .withWatermark("visit_ts", lateness)
         .dropDuplicatesWithinWatermark(["feed_id"])
-        .groupBy(F.window("visit_ts", "1 day").alias("day"))
+        .groupBy("visit_ts")
         .agg(F.count(F.lit(1)).alias("n_views"), F.sum("freq").cast("bigint").alias("freq_sum"))
-        .select(F.to_date(F.col("day.start")).alias("visit_date"), "n_views", "freq_sum")
+        .select(F.to_date("visit_ts").alias("visit_date"), "n_views", "freq_sum")
     )
     writer = daily.writeStream.outputMode("append").format("parquet").option("path", f"{out}/daily")
     _run_until_caught_up(writer, f"{out}/checkpoint")
@@ -150,7 +151,7 @@ def stream_feed_scores(
 
     def process(batch: DataFrame, epoch: int) -> None:
         run = epoch + 1
-        checked = lookup_join(batch.withColumn("reason", feed_reason()), cmap, "page", "left").withColumn(
+        checked = batch.withColumn("reason", feed_reason()).join(cmap, "page", "left").withColumn(
             "reason", F.coalesce("reason", F.when(F.col("map_category").isNull(), F.lit("unmapped_page")))
         )
         quarantine.write(checked.where(F.col("reason").isNotNull()).select("feed_id", "reason"), run=run)
