@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from navscore.operators import scoring
 from navscore.plans import jobs
+from navscore.sources.params import parse_as_of
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -14,8 +17,14 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
     count = sub.add_parser("count-scores", help="score every stored client, save score lines, print the count")
     count.add_argument("--cells", required=True)
-    count.add_argument("--map-lines", required=True)
+    source = count.add_mutually_exclusive_group(required=True)
+    source.add_argument("--map-lines", help="Parquet table of numbered map lines")
+    source.add_argument("--map-text", help="folder of text lines, as build-category-map saves it")
     count.add_argument("--out", required=True)
+    standard = scoring.DEFAULT_PARAMS
+    count.add_argument("--as-of", type=parse_as_of, default=standard.as_of, help="dd/MM/yyyy")
+    for name in ("days", "weeks", "months"):
+        count.add_argument(f"--{name}", type=int, default=getattr(standard, name))
     build = sub.add_parser("build-category-map", help="derive map lines from stored views")
     build.add_argument("--cells", required=True)
     build.add_argument("--out", required=True)
@@ -23,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"navscore-{args.job}").getOrCreate()
     if args.job == "count-scores":
-        row = jobs.count_scores(spark, args.cells, args.map_lines, args.out).first()
+        cmap = jobs.map_of_text(spark, args.map_text) if args.map_text else jobs.map_of_table(spark, args.map_lines)
+        params = replace(standard, as_of=args.as_of, days=args.days, weeks=args.weeks, months=args.months)
+        row = jobs.count_scores(spark, args.cells, cmap, args.out, params).first()
         print(f"{row['n_scores']} scores, {row['n_chars']} characters")
     else:
         n = jobs.build_category_map(spark, args.cells, args.out).count()

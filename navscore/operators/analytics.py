@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navscore.functions.guards import strict_date
-from navscore.operators.scoring import DEFAULT_PARAMS, BrowseParams
+from navscore.operators.scoring import DEFAULT_PARAMS, BrowseParams, categorize_views_outer
 
 
 # -- per-client and per-day activity -------------------------------------------
@@ -248,3 +248,51 @@ def unmapped_pages(feed: DataFrame, stored_pages: DataFrame, category_map: DataF
         F.coalesce("n_feed_rows", F.lit(0)).cast("bigint").alias("n_feed_rows"),
         F.coalesce("n_stored_views", F.lit(0)).cast("bigint").alias("n_stored_views"),
     )
+
+
+def category_trends(clients: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Per mapped category and week (from its Monday): clients with views, and total freq."""
+    dated = F.transform("visits", lambda v: F.struct(strict_date(v["date"]).alias("day"), v["views"].alias("views")))
+    visits = clients.select("client_id", F.inline(dated)).select(
+        "client_id", F.date_sub("day", F.weekday("day")).alias("week_start"), "views"
+    )
+    views = visits.select("client_id", "week_start", F.inline("views"))
+    per_client = (
+        categorize_views_outer(views, category_map)
+        .groupBy("category_id", "week_start", "client_id")
+        .agg(F.sum("freq").cast("bigint").alias("freq"))
+    )
+    return per_client.groupBy("category_id", "week_start").agg(
+        F.count_if(F.col("freq") > 0).alias("n_clients"), F.sum("freq").cast("bigint").alias("freq_total")
+    )
+
+
+def category_conversion_lift(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Conversion of each category's audience against all of an advertiser's labelled clients.
+
+    ``lift`` is the ratio of the two shares, null when none of the advertiser's
+    labelled clients converted.
+    """
+    labelled = labels.join(scores, "client_id").select("advertiser", "converted", "notes")
+    overall = labelled.groupBy("advertiser").agg(F.count("*").alias("n_all"), F.sum("converted").alias("converted_all"))
+    slots = labelled.select("advertiser", "converted", F.posexplode("notes").alias("category_id", "slot"))
+    audiences = (
+        slots.where((F.col("category_id") > 0) & (F.col("slot") > 0))
+        .groupBy("advertiser", "category_id")
+        .agg(F.count("*").alias("n_labelled"), F.sum("converted").cast("bigint").alias("n_converted"))
+    )
+    share = F.col("n_converted") / F.col("n_labelled")
+    lift = F.when(F.col("converted_all") > 0, share / (F.col("converted_all") / F.col("n_all")))
+    return audiences.join(overall, "advertiser").select("advertiser", "category_id", "n_labelled", "n_converted", lift.alias("lift"))
+
+
+def score_differences(feed_scores: DataFrame, stored_scores: DataFrame) -> DataFrame:
+    """Both scores of every client, and the sum of slot differences where it has both."""
+    slots = lambda notes: F.slice(notes, 2, F.size(notes) - 1)
+    differences = F.zip_with(slots(F.col("feed_notes")), slots(F.col("stored_notes")), lambda a, b: F.abs(a - b))
+    both = F.col("feed_notes").isNotNull() & F.col("stored_notes").isNotNull()
+    return (
+        feed_scores.withColumnRenamed("notes", "feed_notes")
+        .join(stored_scores.withColumnRenamed("notes", "stored_notes"), "client_id", "full_outer")
+        .withColumn("l1", F.when(both, F.aggregate(differences, F.lit(0.0), lambda s, x: s + x)))
+    )

@@ -18,9 +18,9 @@ from navscore.sources import fs
 from navscore.sources.category_map import MAP_SEP, load_category_map
 from navscore.sources.cells import CellStore
 from navscore.sources.keyed import KeyedRuns
-from navscore.sources.scores import score_lines
+from navscore.sources.scores import read_scores, score_lines
 from navscore.sources.tables import BATCHES_SCHEMA, CELLS_SCHEMA, LINES_SCHEMA, SCORES_SCHEMA
-from navscore.sources.text import read_lines, write_lines
+from navscore.sources.text import read_lines, read_lines_in_order, write_lines
 from navscore.functions.guards import fail
 
 
@@ -38,36 +38,41 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELLS_SCHEMA).parquet(path)
 
 
-def read_map_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+def map_of_table(spark: SparkSession, path: str) -> DataFrame:
+    """The category map kept as a table of numbered lines."""
+    return load_category_map(spark.read.schema(LINES_SCHEMA).parquet(path))
+
+
+def map_of_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The category map kept as text, as ``build_category_map`` saves it."""
+    return load_category_map(read_lines_in_order(spark, folder), "line_order")
 
 
 def export_scores(
-    spark: SparkSession, cells_path: str, map_lines_path: str, out: str, params=scoring.DEFAULT_PARAMS
+    spark: SparkSession, cells_path: str, category_map: DataFrame, out: str, params=scoring.DEFAULT_PARAMS
 ) -> DataFrame:
     """Score every stored client and save one score line per client under ``out``.
 
     Returns the saved lines read back, as ``client_id, line``.
     """
     cells = read_cells(spark, cells_path)
-    lines = read_map_lines(spark, map_lines_path)
     _require_new(spark, out)
     clients = packing.decode_clients(packing.cells_to_records(cells))
-    scores = scoring.score_clients(clients, load_category_map(lines), params)
+    scores = scoring.score_clients(clients, category_map, params)
     write_lines(spark, score_lines(scores).select("line"), out)
     saved = read_lines(spark, out)
     return saved.select(F.substring_index("value", ";", 1).alias("client_id"), F.col("value").alias("line"))
 
 
 def count_scores(
-    spark: SparkSession, cells_path: str, map_lines_path: str, out: str, params=scoring.DEFAULT_PARAMS
+    spark: SparkSession, cells_path: str, category_map: DataFrame, out: str, params=scoring.DEFAULT_PARAMS
 ) -> DataFrame:
     """The whole scoring job: save score lines, then report their count and length.
 
     The counts are taken from the saved lines, so every score is really
     computed (a bare ``count()`` would let the optimizer skip the scoring).
     """
-    saved = export_scores(spark, cells_path, map_lines_path, out, params)
+    saved = export_scores(spark, cells_path, category_map, out, params)
     return saved.agg(
         F.count(F.lit(1)).alias("n_scores"),
         F.coalesce(F.sum(F.length("line")), F.lit(0)).cast("bigint").alias("n_chars"),
@@ -101,6 +106,21 @@ def build_category_map(spark: SparkSession, cells_path: str, out: str) -> DataFr
     )
 
 
+def rebuild_map_and_score(
+    spark: SparkSession, cells_path: str, map_out: str, scores_out: str, params=scoring.DEFAULT_PARAMS
+) -> DataFrame:
+    """The whole run from stored histories alone.
+
+    Saves the category map that the stored views imply as text, scores every
+    client with the map read from that text, saves the score lines, and returns
+    them read back as ``client_id, notes``.  Both folders must be new.
+    """
+    _require_new(spark, scores_out)
+    build_category_map(spark, cells_path, map_out)
+    export_scores(spark, cells_path, map_of_text(spark, map_out), scores_out, params)
+    return read_scores(read_lines(spark, scores_out)).select("client_id", "notes")
+
+
 def write_back_clients(store: CellStore) -> DataFrame:
     """Re-encode every decoded client and upsert its cells under a new version.
 

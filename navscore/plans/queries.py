@@ -158,14 +158,14 @@ def encode_clients(spark: SparkSession, folder: str) -> DataFrame:
 def export_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score lines of every stored client, saved to a new folder and read back."""
     return jobs.export_scores(
-        spark, table_path(folder, "profile_cells"), table_path(folder, "category_lines"), fs.new_folder(spark, "scores")
+        spark, table_path(folder, "profile_cells"), category_map(spark, folder), fs.new_folder(spark, "scores")
     )
 
 
 def count_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The whole scoring job; reports the number and total length of score lines."""
     return jobs.count_scores(
-        spark, table_path(folder, "profile_cells"), table_path(folder, "category_lines"), fs.new_folder(spark, "scores")
+        spark, table_path(folder, "profile_cells"), category_map(spark, folder), fs.new_folder(spark, "scores")
     )
 
 
@@ -174,6 +174,13 @@ def build_category_map(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.build_category_map(spark, table_path(folder, "profile_cells"), fs.new_folder(spark, "category-map"))
 
 
+def rebuild_map_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from stored histories and the map that they imply, by way of saved text."""
+    return jobs.rebuild_map_and_score(
+        spark, table_path(folder, "profile_cells"), fs.new_folder(spark, "category-map"), fs.new_folder(spark, "scores")
+    )
+
+
 def _seeded_store(spark: SparkSession, folder: str) -> CellStore:
     """A new cell store layered over the stored cell table (which stays read-only)."""
     return CellStore(spark, fs.new_folder(spark, "cell-store"), seed=table_path(folder, "profile_cells"))
@@ -269,6 +276,13 @@ def ingest_view_feed(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_view_feed(spark, table_path(folder, "view_feed"), fs.new_folder(spark, "ingest"))
 
 
+def feed_session_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the ingested feed beside those of stored histories, client by client."""
+    cmap = category_map(spark, folder)
+    clients = ingest.ingest_view_feed(spark, table_path(folder, "view_feed"), fs.new_folder(spark, "ingest"), cmap)
+    return analytics.score_differences(scoring.score_clients(clients, cmap), score_clients(spark, folder))
+
+
 def late_view_report(spark: SparkSession, folder: str) -> DataFrame:
     """Late arrival per visit date."""
     return feed_src.late_view_report(_feed(spark, folder))
@@ -311,6 +325,11 @@ def page_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.page_cooccurrence(stored_clients(spark, folder))
 
 
+def category_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience and views of every category, week by week."""
+    return analytics.category_trends(stored_clients(spark, folder), category_map(spark, folder))
+
+
 def top_pages_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Five most viewed pages of each mapped category."""
     return analytics.top_pages_per_category(categorize_views(spark, folder))
@@ -397,6 +416,11 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.label_snapshot(read_table(spark, folder, "conversion_labels"))
 
 
+def category_conversion_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each category's audience converts, per advertiser."""
+    return analytics.category_conversion_lift(score_clients(spark, folder), _labels(spark, folder))
+
+
 def lookalike_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Clients most like the default advertiser's converted clients."""
     labels = _labels(spark, folder)
