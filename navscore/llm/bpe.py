@@ -47,19 +47,21 @@ class Encoder:
         self.tokenizer.no_padding()
         self.runs: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        """Ids of one text as the tokenizer gives them."""
-        if "\0" in text or SPACE_BESIDE_SPACE.search(text):
-            return self.plain([text])[0]  # white space that stands together is encoded together
-        runs = text.replace(" ", "\0 ").split("\0")
-        known = self.runs
-        new = [r for r in set(runs) if r not in known]
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as the tokenizer gives them; runs not met before are encoded together."""
+        # White space that stands together is encoded together, so such a text is one run.
+        whole = [("\0" in t or SPACE_BESIDE_SPACE.search(t)) for t in texts]
+        runs = [[t] if w else t.replace(" ", "\0 ").split("\0") for t, w in zip(texts, whole)]
+        plain = iter(self.plain([t for t, w in zip(texts, whole) if w]))
+        split = [r for r, w in zip(runs, whole) if not w]
+        new = set().union(*split).difference(self.runs)
+        if len(self.runs) + len(new) > REMEMBERED_WORDS:
+            self.runs.clear()
+            new = set().union(*split)
         if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(runs))
-            known.update(zip(new, self.plain(new)))
-        return b"".join(map(known.__getitem__, runs))
+            new = list(new)
+            self.runs.update(zip(new, self.plain(new)))
+        return [next(plain) if w else b"".join(map(self.runs.__getitem__, r)) for r, w in zip(runs, whole)]
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -142,7 +144,7 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEAF_CHARS) -
 
     def whole(ids, texts):
         coder = encoder(tokenizer_path)
-        return [ids, [coder.ids(t) for t in texts]]
+        return [ids, coder.ids(texts)]
 
     short = map_rows(docs.where(length <= leaf_chars), whole, "doc_id bigint, ids binary")
 
@@ -157,7 +159,7 @@ def encode(docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEAF_CHARS) -
 
     def leaves(ids, keys, at, texts):
         coder = encoder(tokenizer_path)
-        return [ids, keys, at, texts, [coder.ids(t) for t in texts]]
+        return [ids, keys, at, texts, coder.ids(texts)]
 
     encoded = map_rows(cut, leaves, "doc_id bigint, text_key bigint, at int, leaf string, ids binary")
     gathered = encoded.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("at", "leaf", "ids")).alias("leaves"))

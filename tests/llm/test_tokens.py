@@ -28,10 +28,10 @@ def test_joined_leaves_equal_the_whole_text(name):
     texts += ["x" * 3000, "aaaab" * 500, "'" * 500, " " * 500, "don't<|endoftext|>stop" * 40]
     for text in texts:
         expected = library.encode(text, add_special_tokens=False).ids
-        assert ids(coder.ids(text)) == expected
+        assert ids(coder.ids([text])[0]) == expected
         for size in (5, 64):
             leaves = [text[i : i + size] for i in range(0, len(text), size)]
-            joined = bpe.join_leaves(coder, leaves, [np.frombuffer(coder.ids(leaf), "<u4") for leaf in leaves])
+            joined = bpe.join_leaves(coder, leaves, [np.frombuffer(i, "<u4") for i in coder.ids(leaves)])
             assert joined.tolist() == expected
 
 
