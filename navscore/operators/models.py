@@ -130,8 +130,9 @@ def train_conversion_models(
     # to the shared scratch folder so scoring is not recomputed for each pass.
     spark = scores.sparkSession
     path = fs.new_folder(spark, "training-set")
-    data.write.parquet(path)
-    data = spark.read.parquet(path)
+    # One folder per advertiser, so that each fit reads its own rows only.
+    data.write.partitionBy("advertiser").parquet(path)
+    data = spark.read.schema(data.schema).parquet(path)
     classes = data.groupBy("advertiser").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
     trainable = [r["advertiser"] for r in classes.where(F.col("lo") < F.col("hi")).orderBy("advertiser").collect()]
 
@@ -145,6 +146,8 @@ def train_conversion_models(
             tol=tol,
         )
         model = lr.fit(data.where(F.col("advertiser") == advertiser))
+        if model.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"the model of {advertiser} did not converge in {max_iter} iterations")
         return ConversionModel(advertiser, (float(model.intercept), *map(float, model.coefficients)))
 
     # Each fit is a distributed job; independent advertisers are fitted concurrently.

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navscore.operators import activity, analytics, approx, models, packing, scoring, validation, views
+from navscore.operators import activity, analytics, approx, evaluation, models, packing, scoring, validation, views
 from navscore.plans import ingest, jobs
 from navscore.sources import cells as cellstore
 from navscore.sources import feed as feed_src
@@ -32,6 +32,8 @@ AS_OF_VERSION = 1377993600000000
 # The as-of dates of the daily heat series.
 HISTORY_START = dt.date(2013, 9, 1)
 HISTORY_END = dt.date(2013, 10, 10)
+# Labels from this time on test the conversion scorers; earlier ones train them.
+BACKTEST_SPLIT = dt.datetime(2013, 10, 1)
 # The advertiser whose parameters are the standard browsing campaign.
 DEFAULT_ADVERTISER = "adv_telco_north"
 
@@ -446,6 +448,13 @@ def apply_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.apply_conversion_models(scores, trained)
 
 
+def evaluate_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each advertiser's conversion scorer predicts later labels."""
+    return evaluation.backtest_conversion_scorers(
+        stored_clients(spark, folder), category_map(spark, folder), _labels(spark, folder), BACKTEST_SPLIT
+    )
+
+
 # -- streaming ------------------------------------------------------------------------
 def _feed_stream(folder: str) -> "streaming_feed.StreamSource":
     return streaming_feed.StreamSource(folder, glob="view_feed.parquet")

@@ -23,6 +23,7 @@ from navscore.sources.tables import FEED_SCHEMA
 
 TOTALS_SCHEMA = "client_id string, category_id int, freq_sum bigint, n_views bigint"
 VISIT_TOTALS_SCHEMA = "client_id string, cookie string, visit_day date, category_id int, freq_sum bigint"
+COMPACT_EVERY = 16
 SCORES_SCHEMA = "client_id string, notes array<double>"
 QUARANTINE_SCHEMA = "feed_id bigint, reason string"
 
@@ -59,7 +60,7 @@ def stream_view_feed_totals(spark: SparkSession, source: StreamSource, out: str)
     Each micro-batch's updated totals are upserted into the keyed table at
     ``out/totals`` as the run numbered by its epoch.
     """
-    table = KeyedRuns(spark, f"{out}/totals", ["client_id", "category_id"], TOTALS_SCHEMA)
+    table = KeyedRuns(spark, f"{out}/totals", ["client_id", "category_id"], TOTALS_SCHEMA, COMPACT_EVERY)
     rows = (
         source.read(spark)
         .dropDuplicates(["feed_id"])
@@ -144,8 +145,8 @@ def stream_feed_scores(
     ``out/scores``.  Each output is written as the run of the batch's epoch,
     and an epoch already written is skipped on replay.
     """
-    totals = KeyedRuns(spark, f"{out}/visit_totals", ["client_id", "cookie", "visit_day", "category_id"], VISIT_TOTALS_SCHEMA)
-    scores = KeyedRuns(spark, f"{out}/scores", ["client_id"], SCORES_SCHEMA)
+    totals = KeyedRuns(spark, f"{out}/visit_totals", ["client_id", "cookie", "visit_day", "category_id"], VISIT_TOTALS_SCHEMA, COMPACT_EVERY)
+    scores = KeyedRuns(spark, f"{out}/scores", ["client_id"], SCORES_SCHEMA, COMPACT_EVERY)
     quarantine = KeyedRuns(spark, f"{out}/quarantine", ["feed_id"], QUARANTINE_SCHEMA)
     cmap = category_map.select("page", F.col("category_id").alias("map_category"))
 
