@@ -9,7 +9,7 @@ the largest share.
 
 Training texts are in one language each, so chains for training are spliced from
 runs of several texts.  The model is fitted on a bounded sample of labelled rows
-(``sample_docs`` whole texts) and applied to all rows in parallel.
+(``sample_docs`` whole texts, and some of every language) and applied to all rows in parallel.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navscore.llm.common import map_rows
@@ -196,18 +196,25 @@ def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 5)
     return Model(labels, weights.astype(np.float32), transition)
 
 
-def train(labelled: DataFrame, sample_docs: int = 500) -> Model | None:
+def train(labelled: DataFrame, sample_docs: int = 500, each_language: int = 20) -> Model | None:
     """A model from ``text, lang`` rows; None if no row has both.
 
-    Takes ``sample_docs`` whole texts in an order that a hash of the text decides.
+    Takes ``sample_docs`` different whole texts in an order that a hash of the
+    text decides, however often each is repeated, and from every language its
+    first ``each_language``, so that rare languages are learned too.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("at"))
     rows = rows.where(F.col("text").rlike(r"\p{L}"))
-    bound = rows.select("at").orderBy("at").limit(sample_docs).agg(F.max("at")).first()[0]
-    if bound is None:
+    different = rows.groupBy("at").agg(F.min("lang").alias("lang"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("at")).alias("place")
+    # The first texts of all are among the first of each language.
+    firsts = different.select("at", "lang", place).where(F.col("place") <= max(sample_docs, each_language)).collect()
+    if not firsts:
         return None
-    sample = rows.where(F.col("at") <= bound).dropDuplicates(["at"]).select("text", "lang").orderBy("at").limit(sample_docs).collect()
-    return fit([r["text"] for r in sample], [r["lang"] for r in sample])
+    firsts.sort(key=lambda r: r["at"])
+    chosen = {r["at"]: r["lang"] for i, r in enumerate(firsts) if i < sample_docs or r["place"] <= each_language}
+    sample = rows.where(F.col("at").isin(list(chosen))).select("at", "text").dropDuplicates(["at"]).orderBy("at").collect()
+    return fit([r["text"] for r in sample], [chosen[r["at"]] for r in sample])
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:

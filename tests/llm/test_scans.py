@@ -113,6 +113,15 @@ def test_language_of_words_in_switched_text(spark, odd_docs, no_docs):
     assert language.identify(no_docs, model).count() == 0
 
 
+def test_training_sees_every_language_despite_copies_and_rarity(spark):
+    copied = [("das haus und das wasser", "de"), ("the house and the water", "en"), ("la maison et de l'eau", "fr")]
+    labelled = spark.createDataFrame(copied * 30, "text string, lang string")
+    assert language.train(labelled, sample_docs=20).labels == ["de", "en", "fr"]
+    assert language.train(labelled, sample_docs=20, each_language=0).labels == ["de", "en", "fr"]
+    rare = [(f"the house and {w} water {i}", "en") for i in range(30) for w in ENGLISH] + copied
+    assert language.train(spark.createDataFrame(rare, "text string, lang string"), sample_docs=6).labels == ["de", "en", "fr"]
+
+
 def test_forward_backward_equals_all_paths():
     from itertools import product
 
