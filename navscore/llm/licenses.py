@@ -8,7 +8,8 @@ of two hashes one is the smallest under the first seed and the other under the
 second.  A window that a text shares with a template therefore always collides,
 and so does a notice of a single shingle, wherever it stands.  What is retrieved
 counts only if the text around it contains at least 80 % of the template's
-shingles, compared as text.
+shingles, compared as text.  Notices of related licences differ in a word or a
+version, so of those retrieved at one place only the best match counts.
 
 All steps are Spark SQL expressions over one row per document; only the templates
 are broadcast, whose number is fixed by the caller.
@@ -16,7 +17,7 @@ are broadcast, whose number is fixed by the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navscore.llm.common import let
@@ -58,6 +59,25 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-2.0", "This work is licensed under the GNU Library General Public License, version 2."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *[
+        (
+            license,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General"
+            " Public License as published by the Free Software Foundation",
+        )
+        for license, name, work in [
+            ("AGPL", "Affero", "program"),
+            ("LGPL", "Lesser", "program"),
+            ("LGPL", "Lesser", "library"),
+            ("LGPL", "Library", "library"),
+        ]
+    ],
 ]
 
 
@@ -112,22 +132,27 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
 
         def around(i: Column) -> Column:
             low = F.greatest(i - reach, F.lit(0))
-            return F.struct(low.alias("start"), F.slice(words, low + 1, 2 * reach + SHINGLE_WORDS).alias("near"), _bands(hashes, i).alias("values"))
+            return F.struct(i.alias("at"), low.alias("start"), F.slice(words, low + 1, 2 * reach + SHINGLE_WORDS).alias("near"), _bands(hashes, i).alias("values"))
 
         places = F.sequence(F.lit(0), F.greatest(F.size(hashes) - 1, F.lit(0)))
         return F.transform(F.filter(places, hit), around)
 
     found = docs.select("doc_id", let(_words(F.col("text")), lambda w: let(_hashes(w), lambda h: spot(w, h))).alias("spots"))
-    found = found.select("doc_id", F.explode("spots").alias("s")).select("doc_id", "s.start", "s.near", F.explode("s.values").alias("value"))
+    found = found.select("doc_id", F.explode("spots").alias("s")).select("doc_id", "s.at", "s.start", "s.near", F.explode("s.values").alias("value"))
     retrieved = found.join(F.broadcast(windows.select("notice", "value").distinct()), "value").drop("value")
     compared = retrieved.join(F.broadcast(templates.select("notice", "license", "shingles")), "notice").select(
         "doc_id",
         "license",
+        "at",
         "start",
+        F.xxhash64("near").alias("around"),  # tells apart texts that share an id
         (F.size(F.array_intersect("shingles", let(F.col("near"), _shingles))) / F.size("shingles")).alias("containment"),
     )
+    place = Window.partitionBy("doc_id", "at", "around")
     return (
         compared.where(F.col("containment") >= containment)
+        .withColumn("best", F.max("containment").over(place))
+        .where("containment = best")
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("start").alias("start_word"))
     )

@@ -57,6 +57,30 @@ def test_licenses_found_whole_and_nearly_whole(spark, odd_docs, no_docs):
     assert licenses.find_licenses(no_docs).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    sentence = "This work is licensed under the GNU {}General Public License, version {}."
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public"
+        " License as published by the Free Software Foundation, either version 3 of the License, or any later version."
+    )
+    cases = [
+        (sentence.format("", 2), {"GPL-2.0"}),
+        (sentence.format("", 3), {"GPL-3.0"}),
+        (sentence.format("", 2) + " " + sentence.format("", 3), {"GPL-2.0", "GPL-3.0"}),
+        (sentence.format("Lesser ", "2.1"), {"LGPL-2.1"}),
+        (sentence.format("Affero ", 3), {"AGPL-3.0"}),
+        (notice.format(""), {"GPL"}),
+        (notice.format("Affero "), {"AGPL"}),
+        (notice.format("Lesser ").replace("program", "library"), {"LGPL"}),
+        (notice.format("Affero ") + " " + notice.format(""), {"AGPL", "GPL"}),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id bigint, text string")
+    found = {i: set() for i in range(len(cases))}
+    for r in licenses.find_licenses(docs).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert found == {i: expected for i, (_, expected) in enumerate(cases)}
+
+
 def plain_statistics(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words, lines = word.findall(text or ""), [x for x in (text or "").split("\n") if word.search(x)]
