@@ -45,7 +45,7 @@ class Tree:
         return vantage, radius, self._build(rest[inner]), self._build(rest[~inner])
 
     def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of each query's ``k`` nearest but itself; -1 where there are fewer."""
+        """Ids and cosines of each query's ``k`` nearest but itself; -1 and -inf where there are fewer."""
         best_ids = np.full((len(queries), k), -1, np.int64)
         best = np.full((len(queries), k), -np.inf)
 
@@ -130,8 +130,8 @@ def nearest(
         for tree, asking in zip(found_trees, members):
             tree = pickle.loads(tree)
             ids, unit = arrays(asking)
-            found, _ = tree.search(unit, ids, k, relax)
-            at, column = np.nonzero(found >= 0)
+            found, cosines = tree.search(unit, ids, k, relax)
+            at, column = np.nonzero(np.isfinite(cosines))
             near = found[at, column]
             row_of = np.searchsorted(tree.ids, near)
             # Each pair on its own, so that equal vectors have equal scores in every shard.

@@ -90,6 +90,13 @@ def test_nearest_equals_brute_force(spark):
     assert vptree.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_finds_rows_with_negative_ids(spark):
+    rows = [(-1, [1.0, 0.0]), (-7, [1.0, 0.1]), (3, [1.0, 0.3]), (4, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = vptree.nearest(table, table.where("vec_id = 3 or vec_id = -1"), k=2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found} == {(3, 1, -7), (3, 2, -1), (-1, 1, -7), (-1, 2, 3)}
+
+
 def test_shards_are_even_in_count_and_mixture(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_ROWS", 100)
     docs = spark.range(1000).selectExpr(
