@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, folder)``, works on all rows that the stage
 before it kept, and returns a table; every stage but the last returns documents
 with the columns it was given.  Null and empty texts fall to the quality rules.
+Rows are judged by their own text, also where ``doc_id`` is null or repeated.
 """
 
 from __future__ import annotations
@@ -16,26 +17,43 @@ from navscore.llm import language, packing, quality, secret_scan, simhash
 from navscore.llm.common import saved, table
 
 
+ROW = "_row"
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text, which tells rows apart whose ids are null or repeated."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Texts under the row's hash in place of the id."""
+    return _marked(docs).select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _of_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return _marked(docs).join(chosen.select(ROW).distinct(), ROW, "left_semi")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the fixed limits and the learned rules keep."""
-    judged = quality.judge_documents(docs, table(spark, folder, "labels"))
-    return _of_documents(docs, judged.where("kept"))
+    judged = quality.judge_documents(_marked(docs), table(spark, folder, "labels"), also=(ROW,))
+    return _of_documents(docs, judged.where("kept")).select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is determined: one language holds more of the text than all others."""
-    found = language.identify(docs, language.train(docs))
-    return _of_documents(docs, found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 0.5)))
+    found = language.identify(_by_row(docs), language.train(docs)).withColumnRenamed("doc_id", ROW)
+    return _of_documents(docs, found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 0.5))).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return _of_documents(docs, groups.where("doc_id = component_id"))
+    """One row of each near-duplicate group: the one with the smallest ``doc_id``, a null only if all are."""
+    groups = simhash.near_duplicates(_by_row(docs), shingle_words=4, max_bits=4)
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").distinct()
+    members = _marked(docs).select(ROW, "doc_id").distinct().join(groups, ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    firsts = members.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return _of_documents(docs, firsts).dropDuplicates([ROW]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -55,14 +55,14 @@ def _n_repeated(tokens: Column) -> Column:
     return F.when(F.size(tokens) > PHRASE_WORDS, counted).otherwise(0)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id`` and counts over the whole text of every row.
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``,
     lines with a word that equal an earlier one; ``n_repeat_words``, words inside
     repeated five-word phrases, first occurrence included; ``n_marks``, ``!`` and
     ``?``.  All are 0 for a null or empty text; repeated rows stay and other
-    columns are ignored.
+    columns are ignored, but for those named in ``also``.
     """
     text = F.coalesce("text", F.lit(""))
     without = lambda kept: F.char_length(F.regexp_replace(text, f"[^{kept}]+", ""))
@@ -83,11 +83,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     }
     return docs.select(
         "doc_id",
+        *also,
         of_words.alias("w"),
         without(SYMBOLS).alias("n_symbols"),
         without("!?").alias("n_marks"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-    ).select("doc_id", *[c.cast("bigint").alias(name) for name, c in counts.items()])
+    ).select("doc_id", *also, *[c.cast("bigint").alias(name) for name, c in counts.items()])
 
 
 def base_failed() -> Column:
@@ -225,14 +226,14 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return kept.otherwise(True)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """The statistics of every document with ``base_failed`` and ``kept``.
 
     ``labels`` holds ``doc_id, quality`` (1 good, 0 bad); null labels and labels
     of missing documents are ignored, and without any only the fixed limits
-    decide.
+    decide.  Columns of ``docs`` named in ``also`` are returned too.
     """
-    statistics = saved(text_statistics(docs), "text-statistics")
+    statistics = saved(text_statistics(docs, also), "text-statistics")
     marked = labels.where("quality is not null").groupBy("doc_id").agg((1 - F.min("quality")).cast("int").alias("bad"))
     # Rows that the fixed limits reject teach nothing.
     rules = learn_rules(statistics.where(~base_failed()).join(marked, "doc_id"))
