@@ -3,5 +3,5 @@
 Each module holds one operator over a table of documents (``doc_id, text, ...``)
 or embeddings: byte-pair encoding, near-duplicate detection, licence, secret and
 toxicity scans, language identification, quality rules, nearest-neighbour
-search, sharding and packing.  ``queries`` applies each to the tables of a folder.
+search, sharding, packing, collocations, filter audits and web archives.  ``queries`` applies each to the tables of a folder.
 """

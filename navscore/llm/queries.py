@@ -13,8 +13,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navscore.llm import bpe, language, licenses, packing, quality, secret_scan, sharding, simhash, toxicity, vptree
+from navscore.llm import (
+    bpe,
+    filter_audit,
+    language,
+    licenses,
+    packing,
+    phrases,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+    vptree,
+    warc,
+)
 from navscore.llm.common import table
+from navscore.sources import fs
 
 
 def _tokenizer(name: str) -> str:
@@ -122,3 +137,21 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that documents declare, with how much of the notice was found."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest collocations of two or three words."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes, in every order, for every source."""
+    failures = filter_audit.document_failures(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit_filters(failures, "ABCDE")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's record, written to an archive that stores each payload once and read back."""
+    archive = fs.new_folder(spark, "web-archive")
+    warc.write_archive(table(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
