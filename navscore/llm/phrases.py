@@ -37,9 +37,9 @@ SIDE = 256  # units along a tile
 GRID = 64  # tiles along the part of the table that may be dense
 RANKED_BYTES = 64  # longer units are never numbered by frequency
 FILTER_BITS = 1 << 26  # size of the bitmap of frequent units
-TEXT_AT_ONCE = 4_000_000  # characters of text that a task reads at once
-HELD_UNITS = 500_000  # units that a task remembers at a time
-HELD_PAIRS = 1 << 21  # pairs that a task counts at a time
+TEXT_AT_ONCE = 2_000_000  # characters of text that a task reads at once
+HELD_UNITS = 200_000  # units that a task remembers at a time
+HELD_PAIRS = 1 << 20  # pairs that a task counts at a time
 HASH_SHIFT = 13  # tells the places of a unit's words apart in its hash
 
 COUNTS = "lang string, phrase string, n bigint"
