@@ -37,9 +37,9 @@ SIDE = 256  # units along a tile
 GRID = 64  # tiles along the part of the table that may be dense
 RANKED_BYTES = 64  # longer units are never numbered by frequency
 FILTER_BITS = 1 << 26  # size of the bitmap of frequent units
-TEXT_AT_ONCE = 2_000_000  # characters of text that a task reads at once
+TEXT_AT_ONCE = 1_000_000  # characters of text that a task reads at once
 HELD_UNITS = 200_000  # units that a task remembers at a time
-HELD_PAIRS = 1 << 20  # pairs that a task counts at a time
+HELD_PAIRS = 1 << 19  # pairs that a task counts at a time
 HASH_SHIFT = 13  # tells the places of a unit's words apart in its hash
 
 COUNTS = "lang string, phrase string, n bigint"
@@ -221,7 +221,8 @@ def _count(docs: DataFrame, new_counter: Callable[[], WordCounter | PairCounter]
         yield from taken()
 
     texts = docs.where(F.col("text").isNotNull()).select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), "text")
-    counted = texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # The tasks have added up most counts, so doing it again before the shuffle would only cost memory.
+    counted = texts.mapInArrow(run, COUNTS).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return saved(counted.where(F.col("n") >= min_count), "phrase-counts")
 
 
