@@ -12,6 +12,8 @@ one projection over the nested arrays.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,12 +154,29 @@ def encode_clients(clients: DataFrame) -> DataFrame:
     )
 
 
-def records_to_cells(records: DataFrame) -> DataFrame:
-    """Three ``navi`` cells per record: isfictif, isvalid and visites."""
-    cells = records.unpivot(["row_key"], list(QUALIFIERS), "qualifier", "value")
-    return cells.select(
-        "row_key",
-        F.lit(FAMILY).alias("family"),
-        "qualifier",
-        F.when(F.col("value").isNull(), fail("null record field", F.col("row_key"))).otherwise(F.col("value")).alias("value"),
-    )
+@dataclass(frozen=True)
+class Binding:
+    """Where a value of a keyed table is stored: the cell's family and qualifier, and a column or its name."""
+
+    family: str
+    qualifier: str
+    value: Column | str
+
+
+CLIENT_BINDINGS = [Binding(FAMILY, q, q) for q in QUALIFIERS]
+
+
+def records_to_cells(records: DataFrame, bindings: list[Binding] = CLIENT_BINDINGS, key: str = "row_key") -> DataFrame:
+    """One cell per record and binding: ``row_key, family, qualifier, value``.
+
+    Any keyed table can be stored; the default is packed clients with their three
+    ``navi`` cells.  A null key or value fails the job.
+    """
+    row_key = F.when(F.col(key).isNull(), fail("null row key")).otherwise(F.col(key).cast("string"))
+
+    def cell(b: Binding) -> Column:
+        text = (F.col(b.value) if isinstance(b.value, str) else b.value).cast("string")
+        value = F.when(text.isNull(), fail(f"null {b.family}:{b.qualifier}", F.col(key))).otherwise(text)
+        return F.struct(row_key.alias("row_key"), F.lit(b.family).alias("family"), F.lit(b.qualifier).alias("qualifier"), value.alias("value"))
+
+    return records.select(F.inline(F.array(*map(cell, bindings))))

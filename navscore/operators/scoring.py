@@ -9,8 +9,7 @@ A client's score is ``notes = [heat, slot_1, ..., slot_n]``:
   category map puts in category ``c``, over all dates.
 
 Plan shape: heat is a narrow projection over each client's own nested row.
-Slots unnest the views beside it, look pages up in the (size-checked,
-broadcast) map, and aggregate twice, by (client, category) and by client.
+Slots unnest the views beside it, look pages up in the category map, and aggregate twice, by (client, category) and by client.
 Both aggregations are clustered on the client key that the cell read already
 hash-partitioned on, so scoring adds no shuffle of its own and never joins
 the two halves back together.
@@ -32,10 +31,11 @@ class BrowseParams:
     """Scoring constants of one advertiser.
 
     The defaults are the standard browsing campaign: as of 20/09/2013, periods
-    of 4 days, 2 weeks and 1 month, and 100 category slots.
+    of 4 days, 2 weeks and 1 month, and 100 category slots.  ``as_of`` may be a
+    column of the clients, where each is scored at a date of its own.
     """
 
-    as_of: dt.date = dt.date(2013, 9, 20)
+    as_of: dt.date | Column = dt.date(2013, 9, 20)
     days: int = 4
     weeks: int = 2
     months: int = 1

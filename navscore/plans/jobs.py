@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navscore.functions.render import SCORE_SEP, render_number
 from navscore.operators import packing, scoring, validation, views
+from navscore.plans import histories
 from navscore.sources import fs
-from navscore.sources.category_map import MAP_SEP, load_category_map
+from navscore.sources.category_map import MAP_SEP, load_category_map, map_lines
 from navscore.sources.cells import CellStore
 from navscore.sources.keyed import KeyedRuns
 from navscore.sources.scores import read_scores, score_lines
@@ -79,6 +81,16 @@ def count_scores(
     )
 
 
+def map_line_checked() -> Column:
+    """The map line of a page; one that could not be read back fails the job."""
+    return (
+        F.when(F.col("page").contains(MAP_SEP), fail("page contains ';'", F.col("page")))
+        .when(F.col("page").contains("\n"), fail("page contains a line break", F.col("page")))
+        .otherwise(F.col("line"))
+        .alias("line")
+    )
+
+
 def build_category_map(spark: SparkSession, cells_path: str, out: str) -> DataFrame:
     """Derive ``page;category`` lines from the embedded categories of stored views.
 
@@ -89,14 +101,7 @@ def build_category_map(spark: SparkSession, cells_path: str, out: str) -> DataFr
     _require_new(spark, out)
     clients = packing.decode_clients(packing.cells_to_records(cells))
     pairs = views.distinct_page_categories(clients)
-    checked = pairs.select(
-        "page",
-        "category_id",
-        F.when(F.col("page").contains(MAP_SEP), fail("page contains ';'", F.col("page")))
-        .when(F.col("page").contains("\n"), fail("page contains a line break", F.col("page")))
-        .otherwise(F.col("line"))
-        .alias("line"),
-    )
+    checked = pairs.select("page", "category_id", map_line_checked())
     write_lines(spark, checked.orderBy("page", "category_id").select("line"), out)
     saved = read_lines(spark, out)
     return saved.select(
@@ -197,3 +202,58 @@ def score_table(spark: SparkSession, root: str) -> KeyedRuns:
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BATCHES_SCHEMA).parquet(path)
 
+
+
+def extended_map(category_map: DataFrame, clients: DataFrame) -> DataFrame:
+    """The category map plus every page of the histories that it lacks.
+
+    A missing page gets its largest embedded category.
+    """
+    seen = views.client_views(clients).groupBy("page").agg(F.max("category_id").alias("category_id"))
+    return category_map.unionByName(seen.join(category_map, "page", "left_anti"))
+
+
+def save_scores(spark: SparkSession, scores: DataFrame, out: str) -> DataFrame:
+    """Save one score line per client in the new folder ``out``; returns the scores read back."""
+    write_lines(spark, score_lines(scores).select("line"), out)
+    return read_scores(read_lines(spark, out)).select("client_id", "notes")
+
+
+def refresh_audience_scores(
+    store: CellStore, batches: DataFrame, feed: DataFrame, category_map: DataFrame, out: str, params=scoring.DEFAULT_PARAMS
+) -> DataFrame:
+    """The regular run over everything that came in: ``client_id, notes`` of every client.
+
+    Applies the cell batches, merges the feed, extends the category map and scores.
+    Under the new folder ``out`` it saves ``incomplete`` (clients set aside because a
+    cell is missing, and its reason), ``category-map`` and ``scores``.  A client that
+    is incomplete but has feed visits becomes a new one.  Every step can be repeated,
+    so a stopped run is started again with another ``out``, and earlier scores stay.
+    """
+    spark = store.spark
+    _require_new(spark, out)
+    apply_cell_batches(store, batches)
+    clients = histories.merge_feed_histories(store, feed, validation.complete_records)
+    missing = validation.invalid_records(store.read()).where("reason = 'missing_cell'")
+    missing.write.parquet(f"{out}/incomplete")
+    lines = map_lines(extended_map(category_map, clients))
+    write_lines(spark, lines.select(map_line_checked()), f"{out}/category-map")
+    return save_scores(spark, scoring.score_clients(clients, map_of_text(spark, f"{out}/category-map"), params), f"{out}/scores")
+
+
+def store_scores_as_cells(store: CellStore, category_map: DataFrame, params=scoring.DEFAULT_PARAMS) -> DataFrame:
+    """Publish every client's score in the cell table, for lookups by client id.
+
+    Each gets the cells ``score:heat`` and ``score:slots`` (joined by ``;``) under a
+    version of their own, one more than the largest stored.  Returns the newest cells.
+    """
+    clients = packing.decode_clients(packing.cells_to_records(store.read()))
+    scores = scoring.score_clients(clients, category_map, params)
+    slots = F.transform(F.slice("notes", 2, params.n_slots), render_number)
+    bindings = [
+        packing.Binding("score", "heat", render_number(F.col("notes")[0])),
+        packing.Binding("score", "slots", F.array_join(slots, SCORE_SEP)),
+    ]
+    version = (store.read().agg(F.max("version")).first()[0] or 0) + 1
+    store.append(packing.records_to_cells(scores, bindings, key="client_id").withColumn("version", F.lit(version)))
+    return store.newest()

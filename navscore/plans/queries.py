@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navscore.operators import activity, analytics, approx, evaluation, models, packing, scoring, validation, views
-from navscore.plans import ingest, jobs
+from navscore.operators import activity, analytics, approx, evaluation, models, packing, scoring, training, validation, views
+from navscore.plans import histories, ingest, jobs
 from navscore.sources import cells as cellstore
 from navscore.sources import feed as feed_src
 from navscore.sources import fs, text
@@ -22,8 +22,8 @@ from navscore.sources import params as params_src
 from navscore.sources import scores as scores_src
 from navscore.sources.category_map import load_category_map as _load_map
 from navscore.sources.category_map import map_conflicts
-from navscore.sources.cells import CellStore
-from navscore.sources.tables import read_table, table_path
+from navscore.sources.cells import CellStore, CellStores
+from navscore.sources.tables import read_table, saved, table_path
 from navscore.streaming import cells as streaming_cells
 from navscore.streaming import feed as streaming_feed
 
@@ -228,6 +228,33 @@ def validate_stored_records(spark: SparkSession, folder: str) -> DataFrame:
     return validation.invalid_records(store.read())
 
 
+def store_scores_as_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells after publishing every client's score among them."""
+    return jobs.store_scores_as_cells(_seeded_store(spark, folder), category_map(spark, folder))
+
+
+def merge_feed_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored clients after merging the feed's visits into their histories."""
+    return histories.merge_feed_histories(_seeded_store(spark, folder), _feed(spark, folder))
+
+
+def expire_old_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored clients without the visits that no scoring period reaches any more."""
+    stores = CellStores(spark, fs.new_folder(spark, "cell-stores"), seed=table_path(folder, "profile_cells"))
+    return packing.decode_clients(packing.cells_to_records(histories.expire_old_visits(stores).read()))
+
+
+def refresh_audience_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores after the regular run over new cell batches and the page-view feed."""
+    return jobs.refresh_audience_scores(
+        _seeded_store(spark, folder),
+        read_table(spark, folder, "cell_batches"),
+        _feed(spark, folder),
+        category_map(spark, folder),
+        fs.new_folder(spark, "refresh"),
+    )
+
+
 # -- cell versions and batches ------------------------------------------------------
 def cells_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table as it stood at 2013-09-01 00:00 (in microseconds)."""
@@ -418,6 +445,16 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.label_snapshot(read_table(spark, folder, "conversion_labels"))
 
 
+def training_set_at_label_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every label with its client's score as the history stood at that moment."""
+    stored = stored_cells(spark, folder).withColumn("known_at", F.col("version"))
+    checked = validation.check_batches(read_table(spark, folder, "cell_batches")).where(F.col("reason").isNull())
+    arrived = F.greatest("version", training.micros(F.col("written_at")))
+    cells = stored.unionByName(checked.withColumn("known_at", arrived).select(stored.columns))
+    labels = read_table(spark, folder, "conversion_labels")
+    return saved(training.training_set(labels, cells, category_map(spark, folder)), "training-set")
+
+
 def category_conversion_lift(spark: SparkSession, folder: str) -> DataFrame:
     """How much more often each category's audience converts, per advertiser."""
     return analytics.category_conversion_lift(score_clients(spark, folder), _labels(spark, folder))
