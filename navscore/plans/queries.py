@@ -13,7 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navscore.operators import activity, analytics, approx, evaluation, models, packing, scoring, training, validation, views
+from navscore.operators import (
+    activity,
+    analytics,
+    approx,
+    campaigns,
+    evaluation,
+    models,
+    packing,
+    persons,
+    scoring,
+    training,
+    validation,
+    views,
+)
 from navscore.plans import histories, ingest, jobs
 from navscore.sources import cells as cellstore
 from navscore.sources import feed as feed_src
@@ -26,6 +39,7 @@ from navscore.sources.cells import CellStore, CellStores
 from navscore.sources.tables import read_table, saved, table_path
 from navscore.streaming import cells as streaming_cells
 from navscore.streaming import feed as streaming_feed
+from navscore.streaming import silence
 
 # The cell version of 2013-09-01 00:00, in microseconds since the epoch.
 AS_OF_VERSION = 1377993600000000
@@ -34,6 +48,8 @@ HISTORY_START = dt.date(2013, 9, 1)
 HISTORY_END = dt.date(2013, 10, 10)
 # Labels from this time on test the conversion scorers; earlier ones train them.
 BACKTEST_SPLIT = dt.datetime(2013, 10, 1)
+# Labels from this time on judge the recency periods, which end the day before.
+TUNING_START = dt.datetime(2013, 9, 21)
 # The advertiser whose parameters are the standard browsing campaign.
 DEFAULT_ADVERTISER = "adv_telco_north"
 
@@ -492,6 +508,30 @@ def evaluate_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_linked_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """One score per person, a person being all clients linked by shared cookies."""
+    return persons.score_persons(saved(stored_clients(spark, folder), "clients"), category_map(spark, folder))
+
+
+def interest_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders in which at least a tenth of all clients take up interests."""
+    return campaigns.interest_journeys(stored_clients(spark, folder), category_map(spark, folder))
+
+
+def plan_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated reach of every category and pair for each advertiser, from stored daily audiences."""
+    cmap, out = category_map(spark, folder), fs.new_folder(spark, "daily-audiences")
+    valid = ingest.checked_feed(spark, table_path(folder, "view_feed"), out, cmap)
+    campaigns.daily_audiences(valid, cmap).write.parquet(f"{out}/audiences")
+    return campaigns.campaign_reach(spark.read.parquet(f"{out}/audiences"), advertiser_params(spark, folder))
+
+
+def tune_heat_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well heat foretells conversions under every choice of periods, per advertiser."""
+    later = _labels(spark, folder).where(F.col("labelled_at") >= F.lit(TUNING_START))
+    return campaigns.tune_heat_periods(stored_clients(spark, folder), later)
+
+
 # -- streaming ------------------------------------------------------------------------
 def _feed_stream(folder: str) -> "streaming_feed.StreamSource":
     return streaming_feed.StreamSource(folder, glob="view_feed.parquet")
@@ -516,6 +556,12 @@ def stream_feed_scores(spark: SparkSession, folder: str) -> DataFrame:
     return table.latest()
 
 
+def stream_silent_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time a client has stayed away for 30 days, found from the feed as a stream."""
+    visits = silence.stream_visit_dates(spark, _feed_stream(folder), fs.new_folder(spark, "visit-dates"))
+    return silence.silent_clients(visits.latest())
+
+
 def stream_cell_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Stored cells after streaming the incoming batches into the store."""
     store = _seeded_store(spark, folder)

@@ -45,7 +45,7 @@ class StreamSource:
         )
 
 
-def _run_until_caught_up(writer, checkpoint: str) -> None:
+def run_until_caught_up(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -78,7 +78,7 @@ def stream_view_feed_totals(spark: SparkSession, source: StreamSource, out: str)
     def upsert(batch: DataFrame, epoch: int) -> None:
         table.write(batch.select("client_id", "category_id", "freq_sum", "n_views"), run=epoch + 1)
 
-    _run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/checkpoint")
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/checkpoint")
     return table
 
 
@@ -104,7 +104,7 @@ def stream_daily_views(
         .select(F.to_date("visit_ts").alias("visit_date"), "n_views", "freq_sum")
     )
     writer = daily.writeStream.outputMode("append").format("parquet").option("path", f"{out}/daily")
-    _run_until_caught_up(writer, f"{out}/checkpoint")
+    run_until_caught_up(writer, f"{out}/checkpoint")
     return spark.read.schema("visit_date date, n_views bigint, freq_sum bigint").parquet(f"{out}/daily")
 
 
@@ -174,5 +174,5 @@ def stream_feed_scores(
         scores.write(scores_from_visit_totals(current, params), run=run)
 
     deduped = source.read(spark).dropDuplicates(["feed_id"])
-    _run_until_caught_up(deduped.writeStream.foreachBatch(process), f"{out}/checkpoint")
+    run_until_caught_up(deduped.writeStream.foreachBatch(process), f"{out}/checkpoint")
     return scores
