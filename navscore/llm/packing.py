@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navscore.llm.bpe import encoder
 from navscore.llm.common import map_rows
 
 ID = np.dtype("<u4")
@@ -46,14 +47,21 @@ def byte_level_encoding(path: str):
     return _encodings[path]
 
 
+def token_ids(path: str, text: str) -> list[int]:
+    """Ids of a text as the ``tokenizers`` library gives them."""
+    try:
+        return byte_level_encoding(path).encode(text, allowed_special="all")
+    except ValueError:  # the faster library gives up on about a million white-space characters in a row
+        return np.frombuffer(encoder(path).plain([text])[0], ID).tolist()
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int) -> DataFrame:
     """``doc_id, start, ids, doc_tokens``: each document's ids cut every ``length`` ids."""
 
     def run(doc_ids, texts):
-        encoding = byte_level_encoding(tokenizer_path)
         out = [[], [], [], []]
         for doc_id, text in zip(doc_ids, texts):
-            ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], ID)
+            ids = np.array([*token_ids(tokenizer_path, text or ""), end_id], ID)
             for start in range(0, len(ids), length):
                 for column, value in zip(out, (doc_id, start, ids[start : start + length].tobytes(), len(ids))):
                     column.append(value)
