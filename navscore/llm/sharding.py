@@ -1,9 +1,11 @@
 """Shards that each hold the whole table's mixture of sources.
 
 Proportional stratified interleaving: rows are shuffled by a seeded hash and
-ranked within their source; the fractional rank ``(rank - 1/2) / source size``
-spreads every source evenly over 0 to 1; rows sorted by it are cut into shards
-of equal count, so each shard has each source in proportion.
+ranked within their source from 0; the fractional rank ``(rank + start) / source
+size`` spreads every source evenly over 0 to 1; rows sorted by it are cut into
+shards of equal count, so each shard has each source in proportion.  ``start`` is
+a half, but a seeded hash from 0 to 1 for a source with fewer rows than there are
+shards, so that such sources don't all meet in the same few.
 
 Ranks are exact and no task sorts a whole source: rows fall into buckets of the
 sort key, a window ranks within a bucket, and a running sum over the small table
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navscore.llm.common import saved
+from navscore.sources.tables import saved
 
 BUCKET_ROWS = 50_000
 KEY_BITS = 53
@@ -66,7 +68,9 @@ def shard_rows(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:
     n = rows.count()
     buckets = n // BUCKET_ROWS + 1
     within = _ranked(rows, ["source"], F.floor(F.col("key") * buckets / 2**KEY_BITS), ["key", "doc_id", "text_crc32"], "rank")
-    within = within.withColumn("share", (F.col("rank") + 0.5) / F.col("of")).drop("of")
+    seeded = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 64 - KEY_BITS) / 2**KEY_BITS
+    start = F.when(F.col("of") < shards, seeded).otherwise(0.5)
+    within = within.withColumn("share", (F.col("rank") + start) / F.col("of")).drop("of")
     order = ["share", "source", "key", "doc_id", "text_crc32"]
     placed = _ranked(within, [], F.floor(F.col("share") * buckets), order, "at")
     shard = F.expr(f"at * {shards} div {max(n, 1)}")
