@@ -27,6 +27,7 @@ ID = np.dtype("<u4")
 LEAF_CHARS = 16_384
 FIRST_WINDOW = 64
 REMEMBERED_WORDS = 500_000
+REMEMBERED_CHARS = 32  # longer runs are encoded each time, so that memory has a bound
 SPACE_BESIDE_SPACE = re.compile(r" (?:\s|$)|\s ")
 
 _encoders: dict[str, "Encoder"] = {}
@@ -61,7 +62,11 @@ class Encoder:
         if new:
             new = list(new)
             self.runs.update(zip(new, self.plain(new)))
-        return [next(plain) if w else b"".join(map(self.runs.__getitem__, r)) for r, w in zip(runs, whole)]
+        found = [next(plain) if w else b"".join(map(self.runs.__getitem__, r)) for r, w in zip(runs, whole)]
+        for run in new:
+            if len(run) > REMEMBERED_CHARS:
+                del self.runs[run]
+        return found
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

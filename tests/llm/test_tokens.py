@@ -80,3 +80,17 @@ def test_packing_keeps_every_id_once(odd_docs, no_docs):
             end += length
         assert end <= 256
     assert packing.pack_documents(no_docs, file).count() == 0
+
+
+def test_packing_survives_endless_white_space():
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + "b"):
+        assert packing.token_ids(path("byte_bpe_50k.json"), text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_runs_are_not_remembered():
+    coder = bpe.encoder(path("word_bpe_49k.json"))
+    texts = [f"{k} " + "中" * 100 + str(k) for k in range(50)]
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    assert [ids(b) for b in coder.ids(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert max(map(len, coder.runs)) <= bpe.REMEMBERED_CHARS
