@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navscore.sources import fs
-
 # Word separators: the space and the control characters from tab to carriage return.
 SPACES = " \t\n\x0b\f\r"
 
@@ -20,16 +18,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared scratch folder and read back.
-
-    Cuts the lineage with files that every executor can read again after a loss.
-    """
-    path = fs.new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_rows(df: DataFrame, function: Callable[..., list[list]], schema: str, rows: int = ROWS_AT_ONCE) -> DataFrame:
     """Apply ``function(*columns) -> columns`` to small runs of rows in Python tasks.
 

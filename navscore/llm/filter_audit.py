@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navscore.llm.common import let, saved, words
+from navscore.llm.common import let, words
+from navscore.sources.tables import saved
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 

@@ -150,7 +150,10 @@ class Model:
 
 
 def fit(texts: list[str], languages: list[str], rounds: int = 30, seed: int = 5) -> Model:
-    """Fit a chain model on texts in one language each, by gradient steps on the likelihood."""
+    """Fit a chain model on texts in one language each, by gradient steps on the likelihood.
+
+    The number of ``rounds`` is fixed: stopping early keeps weights of rare features small.
+    """
     rng = np.random.default_rng(seed)
     labels = sorted(set(languages))
     # Runs of 5 to 60 words from all texts in random order, spliced into chains of 64 words.

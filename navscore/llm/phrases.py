@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navscore.llm.common import ROWS_AT_ONCE, arrow_schema, saved
+from navscore.llm.common import ROWS_AT_ONCE, arrow_schema
+from navscore.sources.tables import saved
 
 # Characters that end a piece of text; phrases do not reach across them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"

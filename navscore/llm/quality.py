@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navscore.llm.common import let, saved, words
+from navscore.llm.common import let, words
+from navscore.sources.tables import saved
 
 PHRASE_WORDS = 5
 SYMBOLS = "#*$%&|<>"

@@ -16,6 +16,7 @@ chosen names it holds.
 from __future__ import annotations
 
 import re
+import warnings
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -23,7 +24,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navscore.llm.common import map_rows, saved
+from navscore.llm.common import map_rows
+from navscore.sources.tables import saved
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6, 7)
@@ -76,7 +78,7 @@ def _predict(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 15) -> np.ndarray:
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 50) -> np.ndarray:
     """Logistic regression by Newton steps; the constant is not penalised."""
     x = np.column_stack([x, np.ones(len(x))])
     weights = np.zeros(x.shape[1])
@@ -88,7 +90,8 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int =
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
         weights += step
         if np.abs(step).max() < 1e-6:
-            break
+            return weights
+    warnings.warn(f"the fit still moved by {np.abs(step).max():.2g} after {steps} steps")
     return weights
 
 
