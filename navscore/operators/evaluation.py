@@ -34,7 +34,9 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     bins = bins.select("advertiser", "bin", F.coalesce(F.sum("in_bin").over(lower_bins), F.lit(0)).alias("below_bin"))
     in_bin = Window.partitionBy("advertiser", "bin").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("below_bin") + F.coalesce("below_value", F.lit(0)) + F.col("n_miss") / 2
-    loss = -F.col("n_hit") * F.ln("p") - F.col("n_miss") * F.ln(1 - F.col("p"))
+    # A rounded probability of 0 or 1 is taken for the nearest one that is not, so being wrong has a price.
+    certain = F.lit(2.0**-53)
+    loss = -F.col("n_hit") * F.ln(F.greatest("p", certain)) - F.col("n_miss") * F.ln(F.greatest(1 - F.col("p"), certain))
     n_hit, n_miss = F.sum("n_hit"), F.sum("n_miss")
     return (
         values.withColumn("below_value", F.sum("n_miss").over(in_bin))

@@ -7,6 +7,7 @@ all of fixed size) ever reach the driver.
 
 from __future__ import annotations
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -69,6 +70,9 @@ def lookalike_audience(
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "client_id", "similarity")
 
 
+MAX_ROUNDS = 100
+
+
 # -- interest segments --------------------------------------------------------
 def kmeans_segments(scores: DataFrame, k: int = 8, seed: int = 7, n_slots: int = N_SLOTS) -> DataFrame:
     """Cluster clients on their log-scaled category vectors.
@@ -78,7 +82,9 @@ def kmeans_segments(scores: DataFrame, k: int = 8, seed: int = 7, n_slots: int =
     """
     features = array_to_vector(F.transform(_slots(F.col("notes"), n_slots), lambda x: F.log1p(F.greatest(x, F.lit(0.0)))))
     data = scores.select("client_id", features.alias("features"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30).fit(data)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=MAX_ROUNDS).fit(data)
+    if model.summary.numIter >= MAX_ROUNDS:
+        warnings.warn(f"the segments still moved after {MAX_ROUNDS} rounds")
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     centre = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     out = model.transform(data).select("client_id", "segment", vector_to_array("features").alias("f"))

@@ -194,10 +194,3 @@ def score_clients(
 ) -> DataFrame:
     """One score per client: ``client_id, notes`` with ``n_slots + 1`` doubles."""
     return score_many(clients, category_map, [params]).drop("advertiser")
-
-
-def parse_params_row(as_of: str) -> dt.date:
-    """An as-of date from ``d/M/yyyy`` text (day and month may be unpadded)."""
-    day, month, year = (int(x) for x in as_of.strip().split("/"))
-    return dt.date(year, month, day)
-

@@ -1,13 +1,12 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
 Paths may be local, HDFS or object-store URIs; whatever the session's Hadoop
-configuration can open works here.  Used for new-folder checks, atomic renames
+configuration can open works here.  Used for new-folder checks, renames
 and listing the runs of the cell store.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,7 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomically move ``src`` to ``dst``; fails if ``dst`` exists."""
+    """Move ``src`` to ``dst``; fails if ``dst`` exists.
+
+    One step on HDFS and local disks, but not on object stores.  The check comes
+    before the move, so two jobs must not write to the same ``dst`` at once.
+    """
     fs, jsrc = _fs_and_path(spark, src)
     _, jdst = _fs_and_path(spark, dst)
     if fs.exists(jdst):
@@ -52,53 +55,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one committed (non-hidden) file."""
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return False
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (temporary name, then rename)."""
-    fs, jpath = _fs_and_path(spark, path)
-    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-    _, jtmp = _fs_and_path(spark, tmp)
-    out = fs.create(jtmp, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(jtmp, jpath)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: the session's checkpoint folder.
 
@@ -122,8 +78,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder name under the scratch root."""
     return f"{scratch_root(spark)}/navscore/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs an OS path."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)

@@ -48,3 +48,8 @@ def test_compacted_table_reads_the_same_from_few_folders(spark, tmp_folder):
     expected = {run % 4: run for run in range(1, 9)} | {100 + run: run for run in range(1, 9)}
     assert {r["k"]: r["v"] for r in table.latest().collect()} == expected
     assert table.run_numbers() == list(range(1, 9))
+
+
+def test_a_certain_but_wrong_prediction_costs(spark):
+    rows = spark.createDataFrame([("a", 0, 1.0), ("a", 1, 1.0)], "advertiser string, converted int, p double")
+    assert ranking_quality(rows).first().log_loss > 15

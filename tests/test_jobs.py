@@ -197,3 +197,10 @@ def test_rescoring_resumes_after_a_failure(spark, cells_path, cmap, tmp_folder):
     second = jobs.rescore_changed_clients(store, batch(spark, 2, ("c3", "isvalid", "false")), cmap, table)
     assert [r.client_id for r in second.collect()] == ["c3"]
     assert {r.client_id for r in table.latest().collect()} == {"c2", "c3"}
+
+
+def test_part_files_follow_each_other_by_number(spark, tmp_folder):
+    for number, line in ((99999, "/a;1"), (100000, "/a;2")):
+        with open(f"{tmp_folder}/part-{number}-x.txt", "w") as file:
+            file.write(line + "\n")
+    assert jobs.map_of_text(spark, tmp_folder).first().category_id == 2
