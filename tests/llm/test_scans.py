@@ -81,6 +81,40 @@ def test_related_licenses_are_told_apart(spark):
     assert found == {i: expected for i, (_, expected) in enumerate(cases)}
 
 
+def plain_containment(text, notice):
+    """The share of a notice's five-word shingles that a text holds."""
+
+    def shingles(t):
+        words = re.findall(r"[^\W_]+", t.lower())
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    return len(shingles(notice) & shingles(text)) / len(shingles(notice))
+
+
+def test_altered_licenses_equal_plain_containment(spark):
+    """Made-up licences from a sentence to thousands of words, with words changed, dropped and added."""
+    rng = random.Random(9)
+    vocabulary = [a + b for a in ("gr", "pl", "st", "tr", "m", "k", "v") for b in ("ant", "ove", "ill", "ock", "une", "ar")]
+    notices = [(f"L{n}", " ".join(rng.choices(vocabulary, k=n))) for n in (5, 9, 13, 14, 24, 30, 60, 150, 400, 3000)]
+    texts = []
+    for _, notice in notices:
+        for rate in (0, 0.01, 0.02, 0.03, 0.04, 0.06):
+            words = []
+            for word in notice.split():
+                change = rng.choice(["swap", "drop", "add"]) if rng.random() < rate else None
+                words += {"swap": ["other"], "drop": [], "add": [word, "more"], None: [word]}[change]
+            texts.append(" ".join(rng.choices(vocabulary, k=rng.choice([0, 1, 2, 2980])) + words + rng.choices(vocabulary, k=7)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r["doc_id"], r["license"]): r["containment"] for r in licenses.find_licenses(docs, notices).collect()}
+    plain = {(i, name): plain_containment(text, notice) for i, text in enumerate(texts) for name, notice in notices}
+    expected = {pair for pair, share in plain.items() if share >= 0.8}
+    assert len(expected) > 30
+    assert len(expected & found.keys()) >= 0.95 * len(expected)
+    assert all(plain[pair] >= 0.78 for pair in found)  # pieces leave out the shingles across their borders
+    short = {pair for pair in expected if pair[1] in ("L5", "L9", "L13", "L14", "L24", "L30")}
+    assert {pair: found.get(pair) for pair in short} == {pair: plain[pair] for pair in short}
+
+
 def plain_statistics(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words, lines = word.findall(text or ""), [x for x in (text or "").split("\n") if word.search(x)]
