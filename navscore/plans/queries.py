@@ -39,7 +39,7 @@ from navscore.sources.cells import CellStore, CellStores
 from navscore.sources.tables import read_table, saved, table_path
 from navscore.streaming import cells as streaming_cells
 from navscore.streaming import feed as streaming_feed
-from navscore.streaming import silence
+from navscore.streaming import sessions, silence
 
 # The cell version of 2013-09-01 00:00, in microseconds since the epoch.
 AS_OF_VERSION = 1377993600000000
@@ -562,6 +562,11 @@ def stream_silent_clients(spark: SparkSession, folder: str) -> DataFrame:
     return silence.silent_clients(visits.latest())
 
 
+def stream_feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's browsing sessions, closed after 30 minutes without a view."""
+    return sessions.stream_sessions(spark, _feed_stream(folder), fs.new_folder(spark, "feed-sessions"))
+
+
 def stream_cell_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Stored cells after streaming the incoming batches into the store."""
     store = _seeded_store(spark, folder)
