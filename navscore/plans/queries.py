@@ -19,6 +19,7 @@ from navscore.operators import (
     approx,
     campaigns,
     evaluation,
+    importance,
     models,
     packing,
     persons,
@@ -370,6 +371,11 @@ def page_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.page_cooccurrence(stored_clients(spark, folder))
 
 
+def page_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much stored visits lead readers to each page, to place campaigns there."""
+    return importance.page_importance(importance.page_steps(stored_clients(spark, folder)))
+
+
 def category_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Audience and views of every category, week by week."""
     return analytics.category_trends(stored_clients(spark, folder), category_map(spark, folder))
