@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from navscore.sources.tables import saved
 
+STEPS_AT_ONCE = 6  # between two tables written, as each costs more than a step
+
 
 def page_steps(clients: DataFrame) -> DataFrame:
     """``page, next_page, n_steps``: how often a visit goes from one page straight to another."""
@@ -16,32 +18,28 @@ def page_steps(clients: DataFrame) -> DataFrame:
     return steps.groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("n_steps"))
 
 
-def page_importance(steps: DataFrame, follow: float = 0.85, tolerance: float = 1e-8, max_rounds: int = 200) -> DataFrame:
+def page_importance(steps: DataFrame, follow: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 50) -> DataFrame:
     """``page, importance`` of every page in ``steps``; the importances add up to 1.
 
     A reader goes on to the next page with probability ``follow``, as often as visits
     did, and otherwise starts anew at any page, as after a page that leads nowhere.
-    Importance is the share of time spent on a page in the long run.  Fails if it still
-    moves by more than ``tolerance`` in all after ``max_rounds``.  No steps give no rows.
+    Importance is the share of time spent on a page in the long run.  Starting anew
+    favours no page, so weights that count each start as 1 only need scaling at the end.
+    Fails if a round of steps still moves more than the share ``tolerance`` of all weight
+    after ``max_rounds``.  No steps give no rows.
     """
     total = steps.groupBy("page").agg(F.sum("n_steps").alias("total"))
     links = saved(steps.join(total, "page").select("page", "next_page", (F.col("n_steps") / F.col("total")).alias("share")), "page-links")
-    pages = links.select("page", F.lit(True).alias("leads")).union(links.select("next_page", F.lit(False)))
-    pages = saved(pages.groupBy("page").agg(F.max("leads").alias("leads")), "pages")
-    count = pages.count()
-    ranks = pages.withColumn("importance", F.lit(1.0 / max(count, 1)))
-    for _ in range(max_rounds if count else 0):
-        followed = ranks.where("leads").agg(F.sum("importance")).first()[0] or 0.0
-        anew = (1.0 - follow * followed) / count
-        arrived = links.join(ranks, "page").groupBy(F.col("next_page").alias("page")).agg(F.sum(F.col("importance") * F.col("share")).alias("arrived"))
-        moved = ranks.withColumnRenamed("importance", "before").join(arrived, "page", "left")
-        importance = F.lit(anew) + follow * F.coalesce("arrived", F.lit(0.0))
-        moved = saved(moved.select("page", "leads", importance.alias("importance"), "before"), "page-importance")
-        change = moved.agg(F.sum(F.abs(F.col("importance") - F.col("before")))).first()[0]
-        ranks = moved.drop("before")
-        if change <= tolerance:
-            break
-    else:
-        if count:
-            raise RuntimeError(f"page importance still moves after {max_rounds} rounds")
-    return ranks.select("page", "importance")
+    pages = saved(links.select("page").union(links.select("next_page")).distinct(), "pages")
+    weights = pages.withColumn("weight", F.lit(1.0))
+    for _ in range(max_rounds):
+        after = weights
+        for _ in range(STEPS_AT_ONCE):
+            arrived = links.join(after, "page").groupBy(F.col("next_page").alias("page")).agg(F.sum(F.col("weight") * F.col("share")).alias("arrived"))
+            after = pages.join(arrived, "page", "left").select("page", (1.0 + follow * F.coalesce("arrived", F.lit(0.0))).alias("weight"))
+        moved = saved(after.join(weights.withColumnRenamed("weight", "before"), "page"), "page-weights")
+        weights = moved.select("page", "weight")
+        everything, change = moved.agg(F.sum("weight"), F.sum(F.abs(F.col("weight") - F.col("before")))).first()
+        if not everything or change <= tolerance * everything:
+            return weights.select("page", (F.col("weight") / F.lit(everything or 1.0)).alias("importance"))
+    raise RuntimeError(f"page importance still moves after {max_rounds} rounds")

@@ -38,4 +38,4 @@ def test_steps_and_dead_ends(spark):
     assert found == pytest.approx(dense_importance(plain), abs=1e-7)
     assert page_importance(steps.limit(0)).count() == 0
     with pytest.raises(RuntimeError):
-        page_importance(steps, max_rounds=2)
+        page_importance(steps, max_rounds=1)
