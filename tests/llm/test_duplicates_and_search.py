@@ -1,6 +1,7 @@
 """Near duplicates, nearest neighbours and shards against brute force."""
 
 import random
+import sys
 from collections import Counter
 from itertools import combinations
 
@@ -90,6 +91,22 @@ def test_nearest_equals_brute_force(spark):
     assert vptree.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_a_search_visits_every_node_of_the_tree_once():
+    rows = np.random.default_rng(3).normal(size=(4096, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    ids, calls = np.arange(4096), Counter()
+    tree = vptree.Tree(ids, rows)
+    sys.setprofile(lambda frame, event, _: calls.update([frame.f_code.co_name] if event == "call" else []))
+    try:
+        found, _ = tree.search(rows[:500], ids[:500], 5, 1.0)
+    finally:
+        sys.setprofile(None)
+    near = rows[:500] @ rows.T
+    near[ids[:500], ids[:500]] = -9
+    assert (found == np.argsort(-near, axis=1)[:, :5]).all()
+    assert 0 < calls["visit"] < 2 * 4096 / (vptree.LEAF / 2)
+
+
 def test_nearest_finds_rows_with_negative_ids(spark):
     rows = [(-1, [1.0, 0.0]), (-7, [1.0, 0.1]), (3, [1.0, 0.3]), (4, [0.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
