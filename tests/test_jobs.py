@@ -199,6 +199,19 @@ def test_rescoring_resumes_after_a_failure(spark, cells_path, cmap, tmp_folder):
     assert {r.client_id for r in table.latest().collect()} == {"c2", "c3"}
 
 
+def test_a_changed_client_waits_for_its_missing_cell(spark, cells_path, cmap, tmp_folder):
+    store = CellStore(spark, f"{tmp_folder}/store", seed=cells_path)
+    table = KeyedRuns(spark, f"{tmp_folder}/scores", ["client_id"], "client_id string, notes array<double>")
+    # Made-up cells; the flag "yes" is refused, so the new client lacks one.
+    cells = [("new", "isfictif", "false"), ("new", "isvalid", "yes"), ("new", "visites", pack(C3)), ("c2", "isvalid", "true")]
+    first = jobs.rescore_changed_clients(store, batch(spark, 1, *cells), cmap, table)
+    assert [r.client_id for r in first.collect()] == ["c2"]
+    waiting = spark.read.parquet(f"{store.root}/incomplete/runs/run-000001")
+    assert [tuple(r) for r in waiting.collect()] == [("new", "missing_cell")]
+    second = jobs.rescore_changed_clients(store, batch(spark, 2, ("new", "isvalid", "true")), cmap, table)
+    assert {r.client_id: r.notes[0] for r in second.collect()} == {"new": 4.0}
+
+
 def test_part_files_follow_each_other_by_number(spark, tmp_folder):
     for number, line in ((99999, "/a;1"), (100000, "/a;2")):
         with open(f"{tmp_folder}/part-{number}-x.txt", "w") as file:
