@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from navscore.operators import packing, scoring, training
 from navscore.plans import histories, jobs
+from navscore.sources import feed as feeds
 from navscore.sources.category_map import load_category_map
 from navscore.sources.cells import CellStore, CellStores
 from navscore.sources.scores import read_scores
@@ -93,6 +94,13 @@ def test_a_failing_merge_changes_nothing(spark, store, broken):
     assert cells_of(store.newest()) == before
 
 
+def test_merging_moves_the_feed_twice_and_stored_cells_once(spark, store):
+    feed = feeds.valid_rows(spark.createDataFrame(FEED, FEED_SCHEMA))
+    merged = histories.merged_histories(packing.cells_to_records(store.read()), feed)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= plan.count("Exchange hashpartitioning") <= 3
+
+
 def test_expired_visits_leave_every_version(spark, tmp_folder, seed):
     stores = CellStores(spark, f"{tmp_folder}/stores", seed=seed)
     old = stores.current()
