@@ -148,6 +148,14 @@ def test_refresh_applies_merges_maps_and_scores(spark, store, cmap, tmp_folder):
     assert {r.client_id: r.notes for r in again.collect()} == got
 
 
+def test_a_refresh_gathers_the_merged_cells_once(spark, store, cmap, tmp_folder, monkeypatch):
+    scored, score = [], scoring.score_clients
+    monkeypatch.setattr(scoring, "score_clients", lambda clients, *rest: scored.append(clients) or score(clients, *rest))
+    batches = spark.createDataFrame([], BATCHES_SCHEMA)
+    jobs.refresh_audience_scores(store, batches, spark.createDataFrame(FEED, FEED_SCHEMA), cmap, f"{tmp_folder}/out")
+    assert "Exchange" not in scored[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scores_published_as_cells(spark, store, cmap):
     before = cells_of(store.newest())
     scores = {r.client_id: r.notes for r in scoring.score_clients(packing.decode_clients(packing.cells_to_records(store.read())), cmap).collect()}
