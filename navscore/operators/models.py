@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navscore.sources import fs
+from navscore.sources.tables import saved
 
 N_SLOTS = 100
 
@@ -80,8 +81,10 @@ def kmeans_segments(scores: DataFrame, k: int = 8, seed: int = 7, n_slots: int =
     Returns ``client_id, segment, distance`` where ``distance`` is the Euclidean
     distance to the segment centre.
     """
-    features = array_to_vector(F.transform(_slots(F.col("notes"), n_slots), lambda x: F.log1p(F.greatest(x, F.lit(0.0)))))
-    data = scores.select("client_id", features.alias("features"))
+    logs = F.transform(_slots(F.col("notes"), n_slots), lambda x: F.log1p(F.greatest(x, F.lit(0.0))))
+    # Fitting and assigning read the vectors several times; the scores behind them are computed once.
+    vectors = saved(scores.select("client_id", logs.alias("logs")), "segment-vectors")
+    data = vectors.select("client_id", array_to_vector("logs").alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=MAX_ROUNDS).fit(data)
     if model.summary.numIter >= MAX_ROUNDS:
         warnings.warn(f"the segments still moved after {MAX_ROUNDS} rounds")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from navscore.operators import models
 from navscore.plans import queries
 from navscore.sources.feed import dedupe_feed
 from navscore.sources.tables import read_table
@@ -98,3 +99,18 @@ def test_conversion_weights_match_newton(spark, folder):
             w -= np.linalg.solve(h, g)
         got = np.array([r.weight for r in sorted((r for r in weights if r.advertiser == adv), key=lambda r: (r.feature != "intercept", r.feature != "heat", int(r.feature[5:]) if r.feature.startswith("slot_") else 0))])
         assert np.abs(got - w).max() < 1e-3, adv
+
+
+def test_segments_compute_each_score_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def notes(i):
+        computed.add(1)
+        return [1.0] + [float(i % 3 == slot) for slot in range(100)]
+
+    scores = spark.range(60).select(F.col("id").cast("string").alias("client_id"), notes("id").alias("notes"))
+    found = models.kmeans_segments(scores, k=3).collect()
+    assert computed.value == 60
+    assert len({(r.segment, int(r.client_id) % 3) for r in found}) == 3
+    assert max(r.distance for r in found) < 1e-9
